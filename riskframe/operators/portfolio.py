@@ -234,7 +234,9 @@ def stratified_split(
         .withColumn("_order", F.row_number().over(Window.partitionBy().orderBy(F.desc("_rem"), F.col(label))))
         .select(label, (F.col("_base") + F.when(F.col("_order") <= F.col("_left"), 1).otherwise(0)).alias("_quota"))
     )
-    ranked = running_totals(keyed, [F.col("_draw"), F.col(KEY)], {"_rank": F.lit(1)}, partition_by=[label])
+    ranked = running_totals(
+        keyed, F.col("_draw"), {"_rank": F.lit(1)}, partition_by=[label], tie_breakers=[F.col(KEY)]
+    )
     # One quota per label value: the label is binary, so this side is tiny.
     return ranked.join(F.broadcast(quotas), on=label, how="inner").select(
         KEY, label, F.when(F.col("_rank") <= F.col("_quota"), "test").otherwise("train").alias("split")

@@ -18,52 +18,81 @@ from riskframe.functions.expressions import valid
 from riskframe.session import default_buckets
 
 _BUCKET = "_range_bucket"
+MAX_BUCKETS = 1024
+
+
+def _bucket_of(key: Column, bounds: list[float]) -> Column:
+    """Index of the range of ``key`` among sorted ``bounds``: a balanced binary
+    search written as nested conditions, so each row makes log2(len) tests."""
+
+    def build(lo: int, hi: int) -> Column:
+        # ranges lo..hi (inclusive); range i holds bounds[i-1] <= key < bounds[i]
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(key < F.lit(bounds[mid - 1]), build(lo, mid - 1)).otherwise(build(mid, hi))
+
+    return build(0, len(bounds))
+
+
+def range_bounds(df: DataFrame, key: Column, buckets: int) -> list[float]:
+    """Sorted distinct cut points splitting ``key`` into about ``buckets`` equal ranges.
+
+    Computed once, by a distributed approximate-quantile pass, so that every
+    later evaluation of the plan assigns the same rows to the same range.
+    """
+    if buckets <= 1:
+        return []
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = df.select(key.cast("double").alias("_k")).where(F.col("_k").isNotNull()).stat.approxQuantile(
+        "_k", probs, 1.0 / (4 * buckets)
+    )
+    return sorted(set(c for c in cuts if c == c))
 
 
 def running_totals(
     df: DataFrame,
-    order_by: Sequence[Column],
+    key: Column,
     sums: Mapping[str, Column],
     partition_by: Sequence[str] = (),
+    tie_breakers: Sequence[Column] = (),
+    descending: bool = False,
     buckets: int | None = None,
 ) -> DataFrame:
     """Add inclusive running totals of each ``sums`` expression.
 
-    Rows are ordered by ``order_by`` within each ``partition_by`` group, and the
-    output column ``name`` holds the sum of ``sums[name]`` over all rows of the
-    group up to and including the row. The ordering must be unique within a
-    group (aggregate ties first), so that the totals do not depend on the
-    physical order of tied rows.
+    Rows are ordered by the numeric ``key`` (then ``tie_breakers``) within each
+    ``partition_by`` group; output column ``name`` holds the sum of
+    ``sums[name]`` over the group's rows up to and including the row. The
+    ordering must be unique within a group (aggregate ties first), so that the
+    totals do not depend on the physical order of tied rows. ``key`` must not
+    be null.
     """
     spark = df.sparkSession
-    n_buckets = buckets or default_buckets(spark)
+    n_buckets = min(MAX_BUCKETS, buckets or default_buckets(spark))
     parts = [F.col(c) for c in partition_by]
     weights = {f"_w_{name}": expr for name, expr in sums.items()}
-    ranged = (
-        df.withColumns(weights)
-        .repartitionByRange(n_buckets, *parts, *order_by)
-        .withColumn(_BUCKET, F.spark_partition_id())
-    )
-    totals = ranged.groupBy(*partition_by, _BUCKET).agg(
-        *[F.sum(w).alias(f"_t_{w}") for w in weights]
-    )
-    before = Window.partitionBy(*parts).orderBy(_BUCKET).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    keyed = df.withColumn("_key", key.cast("double")).withColumns(weights)
+    bounds = range_bounds(keyed, F.col("_key"), n_buckets)
+    bucket = _bucket_of(F.col("_key"), bounds)
+    if descending:
+        bucket = F.lit(len(bounds)) - bucket
+    ranged = keyed.withColumn(_BUCKET, bucket)
+    totals = ranged.groupBy(*partition_by, _BUCKET).agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
+    before = Window.partitionBy(*parts).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *partition_by,
         _BUCKET,
         *[F.coalesce(F.sum(f"_t_{w}").over(before), F.lit(0)).alias(f"_o_{w}") for w in weights],
     )
-    within = Window.partitionBy(_BUCKET, *parts).orderBy(*order_by).rowsBetween(
+    order = [F.col("_key").desc() if descending else F.col("_key").asc(), *tie_breakers]
+    within = Window.partitionBy(*parts, F.col(_BUCKET)).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     local = ranged.withColumns({f"_l_{w}": F.sum(w).over(within) for w in weights})
     joined = local.join(offsets, on=[*partition_by, _BUCKET], how="inner")
-    out = joined.withColumns(
-        {name: F.col(f"_o__w_{name}") + F.col(f"_l__w_{name}") for name in sums}
-    )
-    helpers = [_BUCKET, *weights, *[f"_l_{w}" for w in weights], *[f"_o_{w}" for w in weights]]
+    out = joined.withColumns({name: F.col(f"_o__w_{name}") + F.col(f"_l__w_{name}") for name in sums})
+    helpers = ["_key", _BUCKET, *weights, *[f"_l_{w}" for w in weights], *[f"_o_{w}" for w in weights]]
     return out.drop(*helpers)
 
 
@@ -98,7 +127,7 @@ def exact_quantiles(
     if whole:
         df, group_by = df.withColumn("_all", F.lit(0)), ["_all"]
     counts = value_counts(df, value, group_by)
-    cum = running_totals(counts, [F.col("_value")], {"_cum": F.col("_count")}, group_by)
+    cum = running_totals(counts, F.col("_value"), {"_cum": F.col("_count")}, group_by)
     sizes = counts.groupBy(*group_by).agg(F.sum("_count").alias("n"))
     targets = []
     for name, p in probabilities.items():
@@ -152,6 +181,6 @@ def strictly_below_share(
             probes.select(F.col(probe_score or score).cast("double").alias("_value"), F.lit(0).alias("_w"))
         )
     distinct = pop.where(F.col("_value").isNotNull()).groupBy("_value").agg(F.sum("_w").alias("_count"))
-    cum = running_totals(distinct, [F.col("_value")], {"_cum": F.col("_count")})
+    cum = running_totals(distinct, F.col("_value"), {"_cum": F.col("_count")})
     n = scores.select(F.count(F.lit(1))).scalar()
     return cum.select("_value", (F.col("_cum") - F.col("_count")).alias("below"), n.alias("n"))
