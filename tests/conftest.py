@@ -52,7 +52,7 @@ def sql_key(sql: str) -> list[str]:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
