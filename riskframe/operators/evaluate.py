@@ -169,7 +169,7 @@ def average_precision(scored: DataFrame, label: str = LABEL, by: list[str] | Non
     """Step-wise average precision: sum of recall steps times precision, no interpolation."""
     by = by or []
     steps = score_steps(scored, label, by)
-    term = F.col("pos") / F.col("P") * (F.col("tp") / (F.col("tp") + F.col("fp")))
+    term = F.try_divide(F.col("pos"), F.col("P")) * F.try_divide(F.col("tp"), F.col("tp") + F.col("fp"))
     out = steps.groupBy(*by).agg(F.first("P").alias("P"), F.sum(term).alias("ap"))
     out = out.select(*by, F.when(F.col("P") > 0, F.col("ap")).alias("average_precision"))
     if not by:
