@@ -41,20 +41,27 @@ def ascii_digits(text: Column) -> Column:
     return F.translate(text, src, dst)
 
 
-def first_number_capped(text: Column, default: int, cap: int) -> Column:
-    """The first run of decimal digits read as an integer, ``default`` when there is
-    none (or the text is null), and ``cap`` when it is larger.
-
-    The run may be arbitrarily long: leading zeros are dropped and a run of
-    more digits than the cap has is the cap, so nothing overflows.
-    """
+def first_digit_run(text: Column) -> Column:
+    """The first maximal run of Unicode decimal digits, as ASCII digits without
+    leading zeros ('' for a run of zeros); null when the text has no digit."""
     run = F.regexp_extract(F.coalesce(text, F.lit("")), r"(\p{Nd}+)", 1)
-    digits = F.regexp_replace(ascii_digits(run), r"^0+", "")
+    return F.when(F.length(run) > 0, F.regexp_replace(ascii_digits(run), r"^0+", ""))
+
+
+def capped_number(digits: Column, default: int, cap: int) -> Column:
+    """Read ``first_digit_run``'s output as an integer: ``default`` without a run,
+    ``cap`` when larger. A run of any length is handled without overflow."""
     width = len(str(cap))
     value = F.when(F.length(digits) == 0, F.lit(0)).when(
         F.length(digits) > width, F.lit(cap)
     ).otherwise(F.least(digits.cast("int"), F.lit(cap)))
-    return F.when(F.length(run) == 0, F.lit(default)).otherwise(value).cast("int")
+    return F.when(digits.isNull(), F.lit(default)).otherwise(value).cast("int")
+
+
+def first_number_capped(text: Column, default: int, cap: int) -> Column:
+    """The first run of decimal digits read as an integer, ``default`` when there is
+    none (or the text is null), and ``cap`` when it is larger."""
+    return capped_number(first_digit_run(text), default, cap)
 
 
 def thousands(c: Column) -> Column:

@@ -165,6 +165,35 @@ def auroc(scored: DataFrame, label: str = LABEL, by: list[str] | None = None) ->
     return out
 
 
+AUROC_BINS = 1 << 16
+
+
+def binned_auroc(scored: DataFrame, label: str = LABEL, by: list[str] | None = None,
+                 bins: int = AUROC_BINS) -> DataFrame:
+    """AUROC of probabilities from per-bin class counts on [0, 1].
+
+    Pairs within one bin count one half, so the error is at most half the
+    share of positive-negative pairs that share a bin (about 1 / bins for a
+    smooth score density). Each task reduces its rows to at most ``bins``
+    counts per group before the shuffle, and each group's cumulation runs over
+    at most ``bins`` rows, whatever the number of scored rows.
+    """
+    by = by or []
+    y = F.col(label)
+    b = F.least(F.greatest(F.floor(F.col("score") * F.lit(float(bins))), F.lit(0)), F.lit(bins - 1)).cast("int")
+    counts = scored.where(F.col("score").isNotNull()).groupBy(*by, b.alias("_bin")).agg(
+        F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg")
+    )
+    parts = [F.col(c) for c in by]
+    above = Window.partitionBy(*parts).orderBy(F.desc("_bin")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    won = F.col("neg") * (F.sum("pos").over(above) - F.col("pos") / F.lit(2.0))
+    agg = counts.withColumn("_won", won).groupBy(*by).agg(
+        F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.sum("_won").alias("W")
+    )
+    area = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("W") / (F.col("P").cast("double") * F.col("N")))
+    return agg.select(*by, area.alias("auroc"))
+
+
 def average_precision(scored: DataFrame, label: str = LABEL, by: list[str] | None = None) -> DataFrame:
     """Step-wise average precision: sum of recall steps times precision, no interpolation."""
     by = by or []

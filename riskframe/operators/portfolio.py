@@ -21,15 +21,21 @@ from riskframe.columns import (
     WIDGET_STEPS,
 )
 from riskframe.functions.expressions import capped_age, valid
-from riskframe.operators.ranking import exact_quantiles, running_totals
+from riskframe.operators.ranking import exact_quantiles, running_totals, uniform_hash_bounds
+from riskframe.session import default_buckets
 from riskframe.sources.tables import require_small
 
 MAX_COHORTS = 10_000
 
 
 def portfolio(policyholders: DataFrame) -> DataFrame:
-    """One row per customer. Repeated rows of a customer are exact copies."""
-    return policyholders.select(*PORTFOLIO_COLUMNS).dropDuplicates([KEY])
+    """One row per customer. Repeated rows of a customer are exact copies.
+
+    Because copies are identical, a hash ``distinct`` over all columns gives
+    one row per customer; it removes copies inside each task before the
+    shuffle and, unlike keeping the first row per key, needs no sort.
+    """
+    return policyholders.select(*PORTFOLIO_COLUMNS).distinct()
 
 
 def cap_age(df: DataFrame, cap: int = AGE_CAP) -> DataFrame:
@@ -234,8 +240,10 @@ def stratified_split(
         .withColumn("_order", F.row_number().over(Window.partitionBy().orderBy(F.desc("_rem"), F.col(label))))
         .select(label, (F.col("_base") + F.when(F.col("_order") <= F.col("_left"), 1).otherwise(0)).alias("_quota"))
     )
+    n_buckets = default_buckets(df.sparkSession)
     ranked = running_totals(
-        keyed, F.col("_draw"), {"_rank": F.lit(1)}, partition_by=[label], tie_breakers=[F.col(KEY)]
+        keyed, F.col("_draw"), {"_rank": F.lit(1)}, partition_by=[label], tie_breakers=[F.col(KEY)],
+        buckets=n_buckets, bounds=uniform_hash_bounds(n_buckets),
     )
     # One quota per label value: the label is binary, so this side is tiny.
     return ranked.join(F.broadcast(quotas), on=label, how="inner").select(

@@ -50,6 +50,12 @@ def range_bounds(df: DataFrame, key: Column, buckets: int) -> list[float]:
     return sorted(set(c for c in cuts if c == c))
 
 
+def uniform_hash_bounds(buckets: int) -> list[float]:
+    """Equal-width cut points over the 64-bit range, for keys that are hashes."""
+    lo, width = -(2.0**63), 2.0**64 / buckets
+    return [lo + i * width for i in range(1, buckets)]
+
+
 def running_totals(
     df: DataFrame,
     key: Column,
@@ -58,6 +64,7 @@ def running_totals(
     tie_breakers: Sequence[Column] = (),
     descending: bool = False,
     buckets: int | None = None,
+    bounds: list[float] | None = None,
 ) -> DataFrame:
     """Add inclusive running totals of each ``sums`` expression.
 
@@ -66,15 +73,18 @@ def running_totals(
     ``sums[name]`` over the group's rows up to and including the row. The
     ordering must be unique within a group (aggregate ties first), so that the
     totals do not depend on the physical order of tied rows. ``key`` must not
-    be null.
+    be null. ``bounds`` may give the range cut points when the key's
+    distribution is known (see ``uniform_hash_bounds``); otherwise they are
+    sampled.
     """
     spark = df.sparkSession
     n_buckets = min(MAX_BUCKETS, buckets or default_buckets(spark))
     parts = [F.col(c) for c in partition_by]
     weights = {f"_w_{name}": expr for name, expr in sums.items()}
-    keyed = df.withColumn("_key", key.cast("double")).withColumns(weights)
-    bounds = range_bounds(keyed, F.col("_key"), n_buckets)
-    bucket = _bucket_of(F.col("_key"), bounds)
+    keyed = df.withColumn("_key", key).withColumns(weights)
+    if bounds is None:
+        bounds = range_bounds(keyed, F.col("_key"), n_buckets)
+    bucket = _bucket_of(F.col("_key").cast("double"), bounds)
     if descending:
         bucket = F.lit(len(bounds)) - bucket
     ranged = keyed.withColumn(_BUCKET, bucket)

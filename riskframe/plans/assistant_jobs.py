@@ -22,7 +22,7 @@ def tag_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requested_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of customers each question asks for: first digits, default 5, at most 20."""
-    return questions(spark, data_dir).select("question_id", reports.requested_count(F.col("question")).alias("requested"))
+    return reports.with_requested(questions(spark, data_dir), "requested").select("question_id", "requested")
 
 
 def answer_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,8 +43,9 @@ def questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score requests, one row per request id (redelivered copies are identical)."""
-    return read_table(spark, data_dir, "score_requests").dropDuplicates(["request_id"])
+    """Score requests, one row per request id (redelivered copies are identical,
+    so a hash ``distinct`` over all columns removes them)."""
+    return read_table(spark, data_dir, "score_requests").distinct()
 
 
 def scalar_count(df: DataFrame):
