@@ -61,7 +61,7 @@ def run_batch(spark: SparkSession, data_dir: str, cost_fn: float = 10.0, cost_fp
     tagged = clean.join(parts, KEY)
     train = tagged.where(F.col("split") == "train").drop("split").persist()
     test = tagged.where(F.col("split") == "test").drop("split").persist()
-    fitted = [models.train_logistic(train), models.train_random_forest(train), models.train_gradient_boosting(train)]
+    fitted = models.train_all(train)
     results = models.compare(models.test_scores(fitted, test)).collect()
     best_name = next(r["model"] for r in results if r["is_best"])
     best = next(m for m in fitted if m.name == best_name)

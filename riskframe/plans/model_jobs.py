@@ -34,7 +34,7 @@ def _test_scores(model: models.FittedModel, test: DataFrame) -> DataFrame:
     return model.score(test).select(KEY, LABEL, "score")
 
 
-def train_random_forest(spark: SparkSession, data_dir: str, trees: int = 300, max_depth: int = 10) -> DataFrame:
+def train_random_forest(spark: SparkSession, data_dir: str, trees: int = 300, max_depth: int = 8) -> DataFrame:
     """A 300-tree forest fitted on the training split; scores of the test customers."""
     train, test = split_portfolio(spark, data_dir)
     return _test_scores(models.train_random_forest(train, trees, max_depth), test)
@@ -47,12 +47,7 @@ def train_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_all(train: DataFrame) -> list[models.FittedModel]:
-    cached = train.persist()
-    return [
-        models.train_logistic(cached),
-        models.train_random_forest(cached),
-        models.train_gradient_boosting(cached),
-    ]
+    return models.train_all(train.persist())
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
