@@ -195,9 +195,9 @@ def test_scores(models: list[FittedModel], test: DataFrame) -> DataFrame:
 def compare(scores: DataFrame, order=MODEL_ORDER) -> DataFrame:
     """Held-out AUROC, PR-AUC, F1 and accuracy per model (4 decimals) and the winner.
 
-    The test scores feed three aggregates, so they are computed once and kept.
+    The test scores feed three aggregates; callers that evaluate large test
+    sets should persist ``scores`` first.
     """
-    scores = scores.persist()
     area = evaluate.auroc(scores, by=["model"]).select("model", "auroc")
     ap = evaluate.average_precision(scores, by=["model"])
     pos = F.col("score") >= F.lit(0.5)
@@ -222,4 +222,5 @@ def compare(scores: DataFrame, order=MODEL_ORDER) -> DataFrame:
     return table.withColumn("is_best", best).orderBy("model_order").drop("model_order")
 
 
+
 Scorer = Callable[[DataFrame], DataFrame]

@@ -3,6 +3,7 @@ lookups, form-ready profiles, seeded samples and the stratified split."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,14 +29,16 @@ from riskframe.sources.tables import require_small
 MAX_COHORTS = 10_000
 
 
-def portfolio(policyholders: DataFrame) -> DataFrame:
+def portfolio(policyholders: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per customer. Repeated rows of a customer are exact copies.
 
-    Because copies are identical, a hash ``distinct`` over all columns gives
-    one row per customer; it removes copies inside each task before the
-    shuffle and, unlike keeping the first row per key, needs no sort.
+    Because copies are identical, a hash ``distinct`` over the customer id and
+    the ``columns`` a job needs (all nine by default) gives one row per
+    customer; it removes copies inside each task before the shuffle, needs no
+    sort, and lets the scan read only those columns.
     """
-    return policyholders.select(*PORTFOLIO_COLUMNS).distinct()
+    wanted = PORTFOLIO_COLUMNS if columns is None else [KEY] + [c for c in columns if c != KEY]
+    return policyholders.select(*wanted).distinct()
 
 
 def cap_age(df: DataFrame, cap: int = AGE_CAP) -> DataFrame:
@@ -43,9 +46,10 @@ def cap_age(df: DataFrame, cap: int = AGE_CAP) -> DataFrame:
     return df.withColumn("age", capped_age("age", cap))
 
 
-def clean_portfolio(policyholders: DataFrame, cap: int = AGE_CAP) -> DataFrame:
+def clean_portfolio(policyholders: DataFrame, cap: int = AGE_CAP, columns: Sequence[str] | None = None) -> DataFrame:
     """The cleaned portfolio: one row per customer, sentinel ages capped."""
-    return cap_age(portfolio(policyholders), cap)
+    df = portfolio(policyholders, columns)
+    return cap_age(df, cap) if "age" in df.columns else df
 
 
 def capped_count(policyholders: DataFrame, cap: int = AGE_CAP) -> DataFrame:

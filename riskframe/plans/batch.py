@@ -62,7 +62,9 @@ def run_batch(spark: SparkSession, data_dir: str, cost_fn: float = 10.0, cost_fp
     train = tagged.where(F.col("split") == "train").drop("split").persist()
     test = tagged.where(F.col("split") == "test").drop("split").persist()
     fitted = models.train_all(train)
-    results = models.compare(models.test_scores(fitted, test)).collect()
+    scores = models.test_scores(fitted, test).persist()
+    results = models.compare(scores).collect()
+    scores.unpersist()
     best_name = next(r["model"] for r in results if r["is_best"])
     best = next(m for m in fitted if m.name == best_name)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +16,14 @@ def policyholders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "policyholders")
 
 
-def load_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per customer, ages as stored."""
-    return portfolio(policyholders(spark, data_dir))
+def load_portfolio(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per customer, ages as stored; only ``columns`` (and the id) when given."""
+    return portfolio(policyholders(spark, data_dir), columns)
 
 
-def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per customer, sentinel ages capped."""
-    return clean_portfolio(policyholders(spark, data_dir))
+def load_clean(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per customer, sentinel ages capped; only ``columns`` (and the id) when given."""
+    return clean_portfolio(policyholders(spark, data_dir), columns=columns)
 
 
 def load_model(spark: SparkSession, data_dir: str) -> LinearRiskModel:

@@ -46,15 +46,24 @@ def train_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_scores(models.train_gradient_boosting(train), test)
 
 
-def fit_all(train: DataFrame) -> list[models.FittedModel]:
-    return models.train_all(train.persist())
-
-
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three classifiers fitted on one split and compared on its test rows."""
+    """The three classifiers fitted on one split and compared on its test rows.
+
+    The split is kept in memory while the models train and are evaluated;
+    the three-row result is then materialised and the cached data released.
+    """
     train, test = split_portfolio(spark, data_dir)
-    fitted = fit_all(train)
-    return models.compare(models.test_scores(fitted, test.persist()))
+    train, test = train.persist(), test.persist()
+    try:
+        fitted = models.train_all(train)
+        scores = models.test_scores(fitted, test).persist()
+        table = models.compare(scores)
+        rows = table.collect()
+        scores.unpersist()
+        return spark.createDataFrame(rows, table.schema)
+    finally:
+        train.unpersist()
+        test.unpersist()
 
 
 def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_count(spark: SparkSession, data_dir: str, cap: int = AGE_CAP) -> DataFrame:
     """Customers whose stored age lies above the cap, counted before capping."""
-    return load_portfolio(spark, data_dir).agg(
+    return load_portfolio(spark, data_dir, ["age"]).agg(
         F.lit("age").alias("column_name"),
         F.lit(cap).cast("int").alias("cap"),
         F.count_if(F.col("age") > F.lit(cap)).alias("outliers"),
@@ -51,7 +51,7 @@ def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, share and percentage per label value present."""
-    df = load_portfolio(spark, data_dir)
+    df = load_portfolio(spark, data_dir, [LABEL])
     n = df.select(F.count(F.lit(1))).scalar()
     return (
         df.groupBy(LABEL)
@@ -62,37 +62,39 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.portfolio_overview(load_portfolio(spark, data_dir))
+    return segments.portfolio_overview(load_portfolio(spark, data_dir, [LABEL]))
 
 
 def cohort_policy_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-risk rate per policy type among customers aged 40-80 with health at most 60."""
-    return segments.cohort_policy_rates(load_clean(spark, data_dir), 40, 80, 0.0, 60.0)
+    cols = ["age", "health_score", CATEGORICAL, LABEL]
+    return segments.cohort_policy_rates(load_clean(spark, data_dir, cols), 40, 80, 0.0, 60.0)
 
 
 def rate_by_policy_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.rate_by_policy_type(load_portfolio(spark, data_dir))
+    return segments.rate_by_policy_type(load_portfolio(spark, data_dir, [CATEGORICAL, LABEL]))
 
 
 def rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.rate_by_age_band(load_clean(spark, data_dir))
+    return segments.rate_by_age_band(load_clean(spark, data_dir, ["age", LABEL]))
 
 
 def rate_by_chronic_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.rate_by_chronic_flag(load_portfolio(spark, data_dir))
+    return segments.rate_by_chronic_flag(load_portfolio(spark, data_dir, ["has_chronic_disease", LABEL]))
 
 
 def mean_health_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.mean_by_class(load_portfolio(spark, data_dir), "health_score")
+    return segments.mean_by_class(load_portfolio(spark, data_dir, ["health_score", LABEL]), "health_score")
 
 
 def age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's capped age and half-open age band (null outside all bands)."""
-    return load_clean(spark, data_dir).select(KEY, "age", age_band("age").alias("band"))
+    return load_clean(spark, data_dir, ["age"]).select(KEY, "age", age_band("age").alias("band"))
 
 
 def cohort_policy_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.cohort_policy_breakdown(load_clean(spark, data_dir), cohort_filters(spark, data_dir))
+    cols = ["age", "health_score", CATEGORICAL, LABEL]
+    return segments.cohort_policy_breakdown(load_clean(spark, data_dir, cols), cohort_filters(spark, data_dir))
 
 
 def cohort_kpis(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:

@@ -122,11 +122,11 @@ def top_n_by_score(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 
 def top_n_by_health(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    return topk.top_n_by_health(load_portfolio(spark, data_dir), n)
+    return topk.top_n_by_health(load_portfolio(spark, data_dir, ["health_score", LABEL]), n)
 
 
 def first_n_flagged(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    return topk.first_n_flagged(load_portfolio(spark, data_dir), n)
+    return topk.first_n_flagged(load_portfolio(spark, data_dir, [LABEL]), n)
 
 
 def sample_customers(spark: SparkSession, data_dir: str, n: int = 1, seed: int = DEFAULT_SEED) -> DataFrame:
