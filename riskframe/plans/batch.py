@@ -36,6 +36,7 @@ def run_batch(spark: SparkSession, data_dir: str, cost_fn: float = 10.0, cost_fp
 
     folder = _runs_folder(spark, data_dir)
     run_dir = run_dir or f"{folder}/run-{uuid.uuid4().hex}"
+    work_dir(spark)
     raw = read_table(spark, data_dir, "policyholders")
     stored = portfolio(raw).persist()
     clean = clean_portfolio(raw).persist()
@@ -59,8 +60,10 @@ def run_batch(spark: SparkSession, data_dir: str, cost_fn: float = 10.0, cost_fp
 
     parts = stratified_split(clean, 0.2, seed).select(KEY, "split")
     tagged = clean.join(parts, KEY)
-    train = tagged.where(F.col("split") == "train").drop("split").persist()
-    test = tagged.where(F.col("split") == "test").drop("split").persist()
+    # the split feeds three fits, their evaluation and the permutation runs:
+    # write it to the shared checkpoint folder to cut its lineage
+    train = tagged.where(F.col("split") == "train").drop("split").checkpoint()
+    test = tagged.where(F.col("split") == "test").drop("split").checkpoint()
     fitted = models.train_all(train)
     scores = models.test_scores(fitted, test).persist()
     results = models.compare(scores).collect()
@@ -110,7 +113,7 @@ def run_batch(spark: SparkSession, data_dir: str, cost_fn: float = 10.0, cost_fp
     }
     write_summary(spark.createDataFrame([summary], SUMMARY_SCHEMA), f"{run_dir}/summary")
     spark.createDataFrame([(run_dir,)], "run_dir string").coalesce(1).write.mode("overwrite").json(f"{folder}/latest")
-    for df in (stored, clean, train, test):
+    for df in (stored, clean):
         df.unpersist()
     return run_dir
 

@@ -10,6 +10,7 @@ from riskframe.operators import models
 from riskframe.operators.explain import permutation_importance as permutation
 from riskframe.operators.portfolio import stratified_split
 from riskframe.plans.inputs import load_clean, load_model
+from riskframe.session import work_dir
 
 
 def split_portfolio(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
@@ -52,18 +53,17 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     The split is kept in memory while the models train and are evaluated;
     the three-row result is then materialised and the cached data released.
     """
+    work_dir(spark)
     train, test = split_portfolio(spark, data_dir)
-    train, test = train.persist(), test.persist()
-    try:
-        fitted = models.train_all(train)
-        scores = models.test_scores(fitted, test).persist()
-        table = models.compare(scores)
-        rows = table.collect()
-        scores.unpersist()
-        return spark.createDataFrame(rows, table.schema)
-    finally:
-        train.unpersist()
-        test.unpersist()
+    # written to the shared checkpoint folder: three fits and their evaluation
+    # re-read the split without recomputing it, even after losing executors
+    train, test = train.checkpoint(), test.checkpoint()
+    fitted = models.train_all(train)
+    scores = models.test_scores(fitted, test).persist()
+    table = models.compare(scores)
+    rows = table.collect()
+    scores.unpersist()
+    return spark.createDataFrame(rows, table.schema)
 
 
 def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,3 +117,22 @@ def test_request_stream_resumes_without_loss_or_repeats(spark, sf001, tmp_path):
     expected = len(set(requests.column("request_id").to_pylist()))
     assert first == len(set(requests.slice(0, half).column("request_id").to_pylist()))
     assert total.count() == expected and total.select("request_id").distinct().count() == expected
+
+
+def test_write_steps(spark, sf001, tmp_path):
+    from riskframe.operators.portfolio import write_clean_portfolio
+    from riskframe.plans.assistant_jobs import write_answers
+    from riskframe.plans.scoring_jobs import write_scored_portfolio
+    from riskframe.sources.tables import read_table
+
+    raw = read_table(spark, sf001, "policyholders")
+    capped = write_clean_portfolio(raw, str(tmp_path / "clean"))
+    clean = spark.read.parquet(str(tmp_path / "clean"))
+    assert capped == raw.where("age > 100").select("customer_id").distinct().count()
+    assert clean.count() == clean.select("customer_id").distinct().count() and clean.where("age > 100").count() == 0
+    write_scored_portfolio(spark, sf001, str(tmp_path / "scored"))
+    assert spark.read.parquet(str(tmp_path / "scored")).count() == clean.count()
+    write_answers(spark, sf001, str(tmp_path / "answers"))
+    answers = spark.read.parquet(str(tmp_path / "answers"))
+    assert answers.count() == read_table(spark, sf001, "assistant_questions").count()
+    assert answers.where("answer is null").count() == 0
