@@ -6,7 +6,6 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 from riskframe.columns import AGE_CAP
 
@@ -15,12 +14,6 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_missing(c: str | Column, floating: bool = True) -> Column:
-    """True when the value is null, or NaN for a floating column."""
-    c = col_(c)
-    return (c.isNull() | F.isnan(c)) if floating else c.isNull()
-
-
 def valid(c: str | Column) -> Column:
     """True when the value is neither null nor NaN."""
     c = col_(c)
@@ -33,16 +26,6 @@ def valid_or_null(c: str | Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def is_floating(df, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, (DoubleType, FloatType))
-
-
-def cap_above(c: str | Column, cap: float) -> Column:
-    """Replace values above ``cap`` with ``cap``; nulls stay null."""
-    c = col_(c)
-    return F.when(c > F.lit(cap), F.lit(cap)).otherwise(c)
-
-
 def capped_age(c: str | Column = "age", cap: int = AGE_CAP) -> Column:
     """Age with the impossible sentinel values capped; keeps its integer type."""
     c = col_(c)
@@ -60,11 +43,6 @@ def safe_ratio(numerator: Column, denominator: Column, default: float | None = N
     return r if default is None else F.coalesce(r, F.lit(float(default)))
 
 
-def round_half_even(c: Column, digits: int = 0) -> Column:
-    """Round halves to even, as Python's ``round`` and ``format`` do."""
-    return F.bround(c, digits)
-
-
 def whole_percent(c: Column) -> Column:
     """A probability as a whole percentage, halves to even (0.125 -> 12)."""
     return F.bround(c * F.lit(100.0), 0).cast("long")

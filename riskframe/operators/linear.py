@@ -128,10 +128,6 @@ def score_portfolio(df: DataFrame, model: LinearRiskModel, threshold: float = DE
     return scored.select(KEY, LABEL, "score", flag, verdict)
 
 
-def with_score(df: DataFrame, model: LinearRiskModel, name: str = "score") -> DataFrame:
-    return df.withColumn(name, model.score())
-
-
 def contributions(df: DataFrame, model: LinearRiskModel) -> DataFrame:
     """One row per (customer, term): rank by |contribution|, value and contribution."""
     return df.select(KEY, F.posexplode(model.contributions_array()).alias("pos", "c")).select(

@@ -8,7 +8,6 @@ profiles and persists with MLlib's own writer.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -222,5 +221,3 @@ def compare(scores: DataFrame, order=MODEL_ORDER) -> DataFrame:
     return table.withColumn("is_best", best).orderBy("model_order").drop("model_order")
 
 
-
-Scorer = Callable[[DataFrame], DataFrame]

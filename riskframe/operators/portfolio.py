@@ -16,7 +16,6 @@ from riskframe.columns import (
     DEFAULT_SEED,
     KEY,
     LABEL,
-    NUMERIC_FEATURES,
     PORTFOLIO_COLUMNS,
     PROFILE_DEFAULTS,
     WIDGET_STEPS,
@@ -80,10 +79,6 @@ def band_bounds(bands=AGE_BANDS) -> Column:
     )
 
 
-def assign_bands(df: DataFrame, bands=AGE_BANDS) -> DataFrame:
-    return df.withColumn("band", age_band("age", bands))
-
-
 def in_ranges(age_min, age_max, health_min, health_max, age: str = "age", health: str = "health_score") -> Column:
     """Both ranges inclusive; an inverted range matches nothing."""
     a, h = F.col(age), F.col(health)
@@ -253,7 +248,3 @@ def stratified_split(
     return ranked.join(F.broadcast(quotas), on=label, how="inner").select(
         KEY, label, F.when(F.col("_rank") <= F.col("_quota"), "test").otherwise("train").alias("split")
     )
-
-
-def numeric_features(df: DataFrame) -> list[str]:
-    return [c for c in NUMERIC_FEATURES if c in df.columns]

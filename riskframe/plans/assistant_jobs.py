@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskframe.operators import reports
 from riskframe.plans.inputs import load_clean, load_model, load_scored, questions

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskframe.operators.linear import LinearRiskModel
 from riskframe.operators.portfolio import clean_portfolio, portfolio
@@ -48,7 +47,3 @@ def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score requests, one row per request id (redelivered copies are identical,
     so a hash ``distinct`` over all columns removes them)."""
     return read_table(spark, data_dir, "score_requests").distinct()
-
-
-def scalar_count(df: DataFrame):
-    return df.select(F.count(F.lit(1))).scalar()

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.columns import CATEGORICAL, DEFAULT_SEED, KEY, LABEL, NUMERIC_FEATURES, PORTFOLIO_COLUMNS
+from riskframe.columns import DEFAULT_SEED, KEY, LABEL, NUMERIC_FEATURES, PORTFOLIO_COLUMNS
 from riskframe.operators import features, linear, topk
-from riskframe.operators.portfolio import lookup_customers, median_of, sample_customers as draw, snap_profiles as snap
+from riskframe.operators.portfolio import lookup_customers, sample_customers as draw, snap_profiles as snap
 from riskframe.operators.portfolio import stratified_split as split
 from riskframe.plans.inputs import distinct_requests, load_clean, load_model, load_portfolio, load_scored, policyholders
 from riskframe.sources.tables import read_table, require_small
