@@ -18,6 +18,7 @@ from riskframe.columns import (
     LABEL,
     PORTFOLIO_COLUMNS,
     PROFILE_DEFAULTS,
+    PROFILE_FEATURES,
     WIDGET_STEPS,
 )
 from riskframe.functions.expressions import capped_age, valid
@@ -40,6 +41,26 @@ def portfolio(policyholders: DataFrame, columns: Sequence[str] | None = None) ->
     return policyholders.select(*wanted).distinct()
 
 
+def select_features(df: DataFrame, features: Sequence[str] = PROFILE_FEATURES, label: str | None = LABEL) -> DataFrame:
+    """The key, the features in model order and, when present, the label."""
+    cols = [KEY, *features] + ([label] if label and label in df.columns else [])
+    return df.select(*cols)
+
+
+def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows where none of ``columns`` is null (or NaN, for floating columns)."""
+    cond = F.lit(True)
+    for c in columns:
+        typ = df.schema[c].dataType.typeName()
+        cond = cond & F.col(c).isNotNull() & (~F.isnan(c) if typ in ("double", "float") else F.lit(True))
+    return df.where(cond)
+
+
+def filter_class(df: DataFrame, column: str = LABEL, value: int = 1) -> DataFrame:
+    """Rows whose label (or flag) equals ``value``."""
+    return df.where(F.col(column) == F.lit(value))
+
+
 def cap_age(df: DataFrame, cap: int = AGE_CAP) -> DataFrame:
     """Replace ages above ``cap`` with ``cap``; rows and nulls are kept."""
     return df.withColumn("age", capped_age("age", cap))

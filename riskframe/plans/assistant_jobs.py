@@ -58,3 +58,14 @@ def question_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_story(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four headline findings about the portfolio."""
     return reports.data_story(load_clean(spark, data_dir))
+
+
+def answer_dataset_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the supporting table chosen for each question."""
+    model = load_model(spark, data_dir)
+    return reports.answer_dataset_rows(questions(spark, data_dir), load_scored(spark, data_dir, model), model)
+
+
+def customer_report(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The highest-scoring customers as display rows for the portfolio assistant."""
+    return reports.customer_report(load_scored(spark, data_dir), n)

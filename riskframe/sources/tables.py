@@ -3,6 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# The nine stored columns of a portfolio CSV export, in file order.
+PORTFOLIO_SCHEMA = (
+    "customer_id BIGINT, age INT, annual_income DOUBLE, health_score DOUBLE, has_chronic_disease INT, "
+    "past_claims_amount DOUBLE, bmi DOUBLE, policy_type STRING, is_high_risk INT"
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,3 +27,15 @@ def require_small(df: DataFrame, max_rows: int, what: str) -> DataFrame:
     if n > max_rows:
         raise ValueError(f"{what} has more than {max_rows} rows; it is expected to be a small table")
     return df
+
+
+def read_portfolio_csv(spark: SparkSession, path: str, schema: str | None = PORTFOLIO_SCHEMA) -> DataFrame:
+    """Read headed CSV files of portfolio rows; blank and ``NaN`` fields become null.
+
+    With ``schema=None`` the column types are inferred from the data instead
+    (an extra pass over the files; fine for exploration, not for production).
+    """
+    reader = spark.read.option("header", True).option("nanValue", "NaN").option("mode", "PERMISSIVE")
+    df = reader.schema(schema).csv(path) if schema else reader.option("inferSchema", True).csv(path)
+    floating = [f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")]
+    return df.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in floating})

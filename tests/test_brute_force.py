@@ -149,3 +149,33 @@ def test_batch_run_writes_summary_and_bundle(spark, sf001, tmp_path):
     assert 0.05 <= summary["cost_optimal_threshold"] <= 0.95 and summary["cost_ratio_fn_fp"] == "10:1"
     assert read_summary(spark, str(tmp_path / "missing")).count() == 0
     assert load_model(spark, sf001) is not None
+
+
+def test_dataset_rows_agree_with_dataset_sizes(spark, sf01, clean_pdf):
+    sizes = assistant_jobs.answer_dataset(spark, sf01).toPandas().set_index("question_id")
+    rows = assistant_jobs.answer_dataset_rows(spark, sf01).toPandas()
+    counts = rows.groupby("question_id").size()
+    for qid, r in sizes.iterrows():
+        assert counts.get(qid, 0) == r["rows"], (qid, r["dataset"])
+    top = rows[rows.dataset == "top_customers"].groupby("question_id")["value"].apply(list)
+    assert all(v == sorted(v, reverse=True) for v in top)
+    report = assistant_jobs.customer_report(spark, sf01, 3).toPandas()
+    assert list(report.columns) == ["Customer ID", "Age", "Health", "Chronic", "Policy", "Model risk %"]
+    assert len(report) == 3 and set(report["Chronic"]) <= {"Yes", "No"}
+
+
+def test_read_portfolio_csv(spark, tmp_path):
+    from riskframe.sources.tables import read_portfolio_csv
+
+    # made-up export rows for the test: a blank income, a NaN health score
+    path = tmp_path / "export.csv"
+    path.write_text(
+        "customer_id,age,annual_income,health_score,has_chronic_disease,past_claims_amount,bmi,policy_type,is_high_risk\n"
+        "1,40,,50.5,0,10,25.5,Basic,1\n"
+        "2,200,5000,NaN,1,0,30,Premium,0\n"
+    )
+    rows = {r["customer_id"]: r for r in read_portfolio_csv(spark, str(path)).collect()}
+    assert rows[1]["annual_income"] is None and rows[1]["health_score"] == 50.5
+    assert rows[2]["health_score"] is None and rows[2]["age"] == 200
+    inferred = read_portfolio_csv(spark, str(path), schema=None)
+    assert inferred.count() == 2
