@@ -162,3 +162,10 @@ def test_empty_and_one_class_inputs(table):
     r = evaluate.auroc(one_class).first()
     assert r["negatives"] == 0 and r["auroc"] is None
     assert evaluate.average_precision(table.where("is_high_risk = 0")).first()["average_precision"] is None
+
+
+def test_skewness_of_constant_and_short_columns(spark):
+    df = spark.createDataFrame([(0.1, 1.0), (0.1, 2.0), (0.1, None), (0.1, float("nan"))], "a double, b double")
+    r = {x["column_name"]: x for x in profile.sample_skewness(df, ["a", "b"]).collect()}
+    assert r["a"]["n"] == 4 and r["a"]["skewness"] == 0.0
+    assert r["b"]["n"] == 2 and r["b"]["skewness"] is None
