@@ -149,20 +149,16 @@ def auroc(scored: DataFrame, label: str = LABEL, by: list[str] | None = None) ->
     by = by or []
     steps = score_steps(scored, label, by)
     pairs = F.col("neg") * (F.col("tp") - F.col("pos") + F.col("pos") / F.lit(2.0))
+    # without ``by`` this is a global aggregate: one row even for an empty table
     agg = steps.groupBy(*by).agg(
-        F.first("P").alias("positives"), F.first("N").alias("negatives"), F.sum(pairs).alias("_won")
+        F.coalesce(F.first("P"), F.lit(0)).alias("positives"),
+        F.coalesce(F.first("N"), F.lit(0)).alias("negatives"),
+        F.sum(pairs).alias("_won"),
     )
     area = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                   F.col("_won") / (F.col("positives").cast("double") * F.col("negatives").cast("double")))
-    out = agg.select(*by, F.col("positives").cast("long").alias("positives"),
-                     F.col("negatives").cast("long").alias("negatives"), area.alias("auroc"))
-    if not by:
-        # an empty table still gives one row
-        base = scored.sparkSession.range(1).select(F.lit(1).alias("_one"))
-        out = base.join(out.withColumn("_one", F.lit(1)), "_one", "left").select(
-            F.coalesce("positives", F.lit(0)).cast("long").alias("positives"),
-            F.coalesce("negatives", F.lit(0)).cast("long").alias("negatives"), "auroc")
-    return out
+    return agg.select(*by, F.col("positives").cast("long").alias("positives"),
+                      F.col("negatives").cast("long").alias("negatives"), area.alias("auroc"))
 
 
 AUROC_BINS = 1 << 16
@@ -199,12 +195,9 @@ def average_precision(scored: DataFrame, label: str = LABEL, by: list[str] | Non
     by = by or []
     steps = score_steps(scored, label, by)
     term = F.try_divide(F.col("pos"), F.col("P")) * F.try_divide(F.col("tp"), F.col("tp") + F.col("fp"))
+    # without ``by`` this is a global aggregate: one row even for an empty table
     out = steps.groupBy(*by).agg(F.first("P").alias("P"), F.sum(term).alias("ap"))
-    out = out.select(*by, F.when(F.col("P") > 0, F.col("ap")).alias("average_precision"))
-    if not by:
-        base = scored.sparkSession.range(1).select(F.lit(1).alias("_one"))
-        out = base.join(out.withColumn("_one", F.lit(1)), "_one", "left").select("average_precision")
-    return out
+    return out.select(*by, F.when(F.col("P") > 0, F.col("ap")).alias("average_precision"))
 
 
 def roc_curve(scored: DataFrame, label: str = LABEL) -> DataFrame:

@@ -127,18 +127,22 @@ def exact_quantiles(
     """Exact quantiles by linear interpolation at position (n - 1) * p.
 
     One row per group with ``n`` and one column per entry of
-    ``probabilities``. Values that are null or NaN are ignored; a group's
-    quantiles are null when it has no values. With ``median_as_mean`` the 0.5
-    quantile is the mean of the two middle values, as medians are usually
-    defined. Rows are first reduced to distinct values with counts, so heavy
-    ties cost nothing, and no task ever holds a whole group.
+    ``probabilities`` (one row in all when there are no groups). Values that
+    are null or NaN are ignored; a group's quantiles are null when it has no
+    values. With ``median_as_mean`` the 0.5 quantile is the mean of the two
+    middle values, as medians are usually defined. Rows are first reduced to
+    distinct values with counts, so heavy ties cost nothing, and no task
+    ever holds a whole group.
     """
-    whole = not group_by
-    if whole:
-        df, group_by = df.withColumn("_all", F.lit(0)), ["_all"]
+    group_by = list(group_by)
     counts = value_counts(df, value, group_by)
     cum = running_totals(counts, F.col("_value"), {"_cum": F.col("_count")}, group_by)
-    sizes = counts.groupBy(*group_by).agg(F.sum("_count").alias("n"))
+    # group sizes: a table of groups, or one number attached as a scalar
+    if group_by:
+        sizes = counts.groupBy(*group_by).agg(F.sum("_count").alias("n"))
+        cum = cum.join(sizes, group_by, "inner")
+    else:
+        cum = cum.withColumn("n", counts.agg(F.coalesce(F.sum("_count"), F.lit(0))).scalar())
     targets = []
     for name, p in probabilities.items():
         pos = (F.col("n") - F.lit(1)).cast("double") * F.lit(float(p))
@@ -150,12 +154,10 @@ def exact_quantiles(
                 (pos - F.floor(pos)).alias("frac"),
             )
         )
-    sized = sizes.withColumn("_targets", F.array(*targets))
     # A distinct value covers the 0-based ranks [cum - count, cum).
     start = F.col("_cum") - F.col("_count")
     hits = (
-        cum.join(sized.select(*group_by, "_targets"), on=list(group_by), how="inner")
-        .withColumn("_t", F.explode("_targets"))
+        cum.withColumn("_t", F.explode(F.array(*targets)))
         .select(
             *group_by,
             F.col("_t.name").alias("_name"),
@@ -172,9 +174,12 @@ def exact_quantiles(
     for name, p in probabilities.items():
         q = (F.col("lo_v") + F.col("hi_v")) / F.lit(2.0) if (median_as_mean and p == 0.5) else interpolated
         exprs.append(F.max(F.when(F.col("_name") == F.lit(name), q)).alias(name))
+    # without groups both aggregates are global: exactly one row, even when empty
     found = hits.groupBy(*group_by).agg(*exprs)
-    out = sizes.join(found, on=list(group_by), how="left")
-    return out.drop("_all") if whole else out
+    if group_by:
+        return sizes.join(found, on=group_by, how="left")
+    n = counts.agg(F.coalesce(F.sum("_count"), F.lit(0)).alias("n"))
+    return n.select(F.col("n").cast("long").alias("n"), *[found.select(name).scalar().alias(name) for name in probabilities])
 
 
 def strictly_below_share(

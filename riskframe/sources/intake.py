@@ -6,7 +6,7 @@ line), so any number of files is parsed in parallel with no Python per line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.columns import KEY, PORTFOLIO_COLUMNS
@@ -93,13 +93,13 @@ def quarantine(parsed: DataFrame) -> DataFrame:
 def latest_valid(parsed: DataFrame) -> DataFrame:
     """One row per customer among valid lines: latest load, then highest line id.
 
-    A partial ``max_by`` per customer runs before the shuffle, so repeated
-    loads of the same customer never gather in one task.
+    A first-row filter over a window per customer is planned with a partial
+    group limit: every task keeps one row per customer before the shuffle,
+    so repeated loads of the same customer never gather in one task.
     """
     rows = parsed.where(F.col("kind") == "valid")
-    order = F.struct("loaded_at", "line_id")
-    best = rows.groupBy(KEY).agg(F.max_by(F.struct(*PORTFOLIO_COLUMNS[1:]), order).alias("r"))
-    return best.select(KEY, *[F.col(f"r.{c}").alias(c) for c in PORTFOLIO_COLUMNS[1:]])
+    latest = Window.partitionBy(KEY).orderBy(F.desc("loaded_at"), F.desc("line_id"))
+    return rows.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") <= 1).select(*PORTFOLIO_COLUMNS)
 
 
 def ingest(lines: DataFrame) -> DataFrame:

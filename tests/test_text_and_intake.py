@@ -110,10 +110,10 @@ def test_request_stream_resumes_without_loss_or_repeats(spark, sf001, tmp_path):
     half = requests.num_rows // 2
     pq.write_table(requests.slice(0, half), src / "score_requests.parquet")
     out = str(tmp_path / "scored")
-    first = score_request_stream(spark, str(src), out).count()
+    first = score_request_stream(spark, str(src), out, max_files_per_trigger=1).count()
     # the second file redelivers some requests of the first and adds the rest
     pq.write_table(requests.slice(half - 20), src / "score_requests_2.parquet")
-    total = score_request_stream(spark, str(src), out)
+    total = score_request_stream(spark, str(src), out, max_files_per_trigger=1)
     expected = len(set(requests.column("request_id").to_pylist()))
     assert first == len(set(requests.slice(0, half).column("request_id").to_pylist()))
     assert total.count() == expected and total.select("request_id").distinct().count() == expected
