@@ -18,7 +18,10 @@ from riskframe.functions.expressions import valid
 from riskframe.session import default_buckets
 
 _BUCKET = "_range_bucket"
-MAX_BUCKETS = 1024
+MAX_BUCKETS = 1 << 17
+# up to this many cut points the range index is a nested condition compiled
+# into generated code; beyond it, MLlib's Bucketizer does a binary search
+INLINE_BOUNDS = 255
 
 
 def _bucket_of(key: Column, bounds: list[float]) -> Column:
@@ -35,6 +38,18 @@ def _bucket_of(key: Column, bounds: list[float]) -> Column:
     return build(0, len(bounds))
 
 
+def _with_bucket(keyed: DataFrame, bounds: list[float]) -> DataFrame:
+    """Add the range index of ``_key`` among ``bounds`` as ``_range_bucket``."""
+    if len(bounds) <= INLINE_BOUNDS:
+        return keyed.withColumn(_BUCKET, _bucket_of(F.col("_key").cast("double"), bounds))
+    from pyspark.ml.feature import Bucketizer
+
+    splits = [float("-inf"), *bounds, float("inf")]
+    with_key = keyed.withColumn("_key_d", F.col("_key").cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol="_key_d", outputCol=_BUCKET).transform(with_key)
+    return bucketed.withColumn(_BUCKET, F.col(_BUCKET).cast("int")).drop("_key_d")
+
+
 def range_bounds(df: DataFrame, key: Column, buckets: int) -> list[float]:
     """Sorted distinct cut points splitting ``key`` into about ``buckets`` equal ranges.
 
@@ -84,10 +99,9 @@ def running_totals(
     keyed = df.withColumn("_key", key).withColumns(weights)
     if bounds is None:
         bounds = range_bounds(keyed, F.col("_key"), n_buckets)
-    bucket = _bucket_of(F.col("_key").cast("double"), bounds)
+    ranged = _with_bucket(keyed, bounds)
     if descending:
-        bucket = F.lit(len(bounds)) - bucket
-    ranged = keyed.withColumn(_BUCKET, bucket)
+        ranged = ranged.withColumn(_BUCKET, F.lit(len(bounds)) - F.col(_BUCKET))
     totals = ranged.groupBy(*partition_by, _BUCKET).agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
     before = Window.partitionBy(*parts).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
