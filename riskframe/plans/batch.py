@@ -3,7 +3,7 @@ classifiers, explain the winner, choose a cost-optimal threshold, and persist
 the model bundle and the run summary.
 
 Every statistic is a distributed aggregate; only the aggregates (a few
-numbers each) and the fitted models reach the driver.
+numbers each) and the fitted models reach Spark's driver.
 """
 
 from __future__ import annotations
@@ -168,3 +168,12 @@ def load_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
         KEY, LABEL, "score", F.lit(threshold).alias("threshold"), F.when(flagged, 1).otherwise(0).alias("flag"),
         F.when(flagged, "HIGH-RISK").otherwise("LOW-RISK").alias("verdict"), F.lit(meta["model_name"]).alias("model_name"),
     )
+
+
+def importance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest run's permutation importances, ranked, with the top three marked."""
+    from riskframe.operators.explain import rank_importance
+
+    summary = read_summary(spark, f"{latest_run(spark, data_dir)}/summary")
+    entries = summary.select(F.explode("permutation_importance").alias("feature", "importance"))
+    return rank_importance(entries)

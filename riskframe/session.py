@@ -34,13 +34,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    It is the session's ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder). Only a local-mode session without one gets a fresh temporary
-    folder; a cluster session must name a shared folder.
+    It is the session's ``spark.checkpoint.dir`` (the configured root, which
+    outlives one application, so later sessions find earlier runs), else the
+    context's checkpoint folder. Only a local-mode session without one gets a
+    fresh temporary folder; a cluster session must name a shared folder.
     """
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if folder:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(folder)
         return folder.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")

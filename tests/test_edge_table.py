@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import evaluate, profile, segments, stats, topk
 from riskframe.operators.portfolio import cap_age, snap_profiles
 
+# made-up customers for the test
 ROWS = [
     (1, 18, 3000.0, 90.0, 0, 0.0, 22.25, "Basic", 0, 0.05),
     (2, 39, 4250.0, 80.5, 0, 15.0, 24.75, "Premium", 0, 0.20),
