@@ -160,11 +160,12 @@ def median_of(df: DataFrame, column: str) -> Column:
     return exact_quantiles(df, column, {"median": 0.5}).select("median").scalar()
 
 
-def snap_profiles(clean: DataFrame, income_fill: Column | None = None) -> DataFrame:
+def snap_profiles(clean: DataFrame, income_fill: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Form-ready profiles: income filled, values snapped to widget steps and ranges.
 
     ``clean`` is the cleaned portfolio (ages capped). A missing income takes
     the portfolio's exact median income unless ``income_fill`` is given.
+    Columns named in ``keep`` are passed through unchanged.
     """
     fill = income_fill if income_fill is not None else median_of(clean, "annual_income")
     age_range = clean.agg(F.min("age").alias("lo"), F.max("age").alias("hi"))
@@ -192,6 +193,7 @@ def snap_profiles(clean: DataFrame, income_fill: Column | None = None) -> DataFr
         snapped["past_claims_amount"].alias("past_claims_amount"),
         snapped["bmi"].alias("bmi"),
         CATEGORICAL,
+        *keep,
     )
 
 
@@ -236,7 +238,8 @@ def sample_customers(df: DataFrame, n: int = 1, seed: int = DEFAULT_SEED) -> Dat
 
 
 def stratified_split(
-    df: DataFrame, test_fraction: float = 0.2, seed: int = DEFAULT_SEED, label: str = LABEL
+    df: DataFrame, test_fraction: float = 0.2, seed: int = DEFAULT_SEED, label: str = LABEL,
+    keep_columns: bool = False,
 ) -> DataFrame:
     """Seeded train/test split that keeps each class's share.
 
@@ -244,9 +247,11 @@ def stratified_split(
     floor(T * c / n) places and the remaining ones go to the largest
     remainders. Within a class, the customers with the smallest seeded draws
     are tested, so the split depends only on the seed and the customer ids.
+    With ``keep_columns`` every input column is carried through the ranking,
+    so no join back to the input is needed.
     """
     frac = Fraction(test_fraction).limit_denominator(1_000_000)
-    keyed = df.select(KEY, label, seeded_draw(seed).alias("_draw"))
+    keyed = (df if keep_columns else df.select(KEY, label)).withColumn("_draw", seeded_draw(seed))
     classes = keyed.groupBy(label).agg(F.count(F.lit(1)).alias("_size"))
     total = Window.partitionBy()
     num, den = frac.numerator, frac.denominator
@@ -266,6 +271,9 @@ def stratified_split(
         buckets=n_buckets, bounds=uniform_hash_bounds(n_buckets),
     )
     # One quota per label value: the label is binary, so this side is tiny.
-    return ranked.join(F.broadcast(quotas), on=label, how="inner").select(
-        KEY, label, F.when(F.col("_rank") <= F.col("_quota"), "test").otherwise("train").alias("split")
+    tagged = ranked.join(F.broadcast(quotas), on=label, how="inner").withColumn(
+        "split", F.when(F.col("_rank") <= F.col("_quota"), "test").otherwise("train")
     )
+    if keep_columns:
+        return tagged.select(*df.columns, "split")
+    return tagged.select(KEY, label, "split")

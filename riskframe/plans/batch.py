@@ -58,8 +58,7 @@ def run_batch(spark: SparkSession, data_dir: str, cost_fn: float = 10.0, cost_fp
     corr = {r["feature"]: r["corr"] for r in stats.target_correlation(clean, NUMERIC_FEATURES).collect()}
     vifs = {r["feature"]: r["vif"] for r in stats.vif(clean, NUMERIC_FEATURES).collect()}
 
-    parts = stratified_split(clean, 0.2, seed).select(KEY, "split")
-    tagged = clean.join(parts, KEY)
+    tagged = stratified_split(clean, 0.2, seed, keep_columns=True)
     # the split feeds three fits, their evaluation and the permutation runs:
     # write it to the shared checkpoint folder to cut its lineage
     train = tagged.where(F.col("split") == "train").drop("split").checkpoint()

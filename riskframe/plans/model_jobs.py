@@ -15,9 +15,7 @@ from riskframe.session import work_dir
 
 def split_portfolio(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
     """(train, test) of the cleaned portfolio by the seeded stratified split."""
-    clean = load_clean(spark, data_dir)
-    parts = stratified_split(clean, 0.2, seed).select(KEY, "split")
-    tagged = clean.join(parts, KEY)
+    tagged = stratified_split(load_clean(spark, data_dir), 0.2, seed, keep_columns=True)
     return tagged.where(F.col("split") == "train").drop("split"), tagged.where(F.col("split") == "test").drop("split")
 
 

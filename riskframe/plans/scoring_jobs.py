@@ -83,13 +83,12 @@ def customer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def loaded_customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For requests that load a stored customer: score of the snapped profile vs stored row."""
     model = load_model(spark, data_dir)
-    clean = load_clean(spark, data_dir)
-    snapped = snap(clean).withColumn("has_chronic_disease", F.col("has_chronic_disease").cast("int"))
-    per_customer = (
-        clean.select(KEY, model.score().alias("stored_score"))
-        .join(snapped.select(KEY, model.score().alias("snapped_score")), KEY)
-        .withColumn("_found", F.lit(True))
-    )
+    clean = load_clean(spark, data_dir).withColumn("stored_score", model.score())
+    # both scores come from the same customer row: one projection, no join
+    snapped = snap(clean, keep=["stored_score"]).withColumn(
+        "has_chronic_disease", F.col("has_chronic_disease").cast("int"))
+    per_customer = snapped.select(KEY, "stored_score", model.score().alias("snapped_score")).withColumn(
+        "_found", F.lit(True))
     requests = distinct_requests(spark, data_dir).where(F.col(KEY).isNotNull()).select("request_id", KEY)
     joined = requests.join(per_customer, KEY, "left")
     return joined.select(
@@ -142,9 +141,10 @@ def stratified_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
 def decision_narratives(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Template explanation of every customer's decision at the threshold."""
     model = load_model(spark, data_dir)
-    scored = linear.score_portfolio(load_portfolio(spark, data_dir), model, threshold)
-    full = load_portfolio(spark, data_dir).join(scored.select(KEY, "score", "verdict"), KEY)
-    return narratives(full.withColumn("threshold", F.lit(float(threshold))), model, KEY)
+    scored = load_portfolio(spark, data_dir).withColumn("score", model.score()).withColumn(
+        "threshold", F.lit(float(threshold)))
+    _, verdict = linear.classify(F.col("score"), F.col("threshold"))
+    return narratives(scored.withColumn("verdict", verdict), model, KEY)
 
 
 def decision_prompts(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:

@@ -144,3 +144,11 @@ def test_top_n_is_capped(spark, sf001, n):
 
     got = top_n_by_score(load_scored(spark, sf001), n).count()
     assert got == min(n, 20)
+
+
+def test_split_with_all_columns_matches_plain_split(spark, sf001):
+    df = load_portfolio(spark, sf001)
+    plain = {r[KEY]: r["split"] for r in stratified_split(df, 0.2, 42).collect()}
+    full = stratified_split(df, 0.2, 42, keep_columns=True)
+    assert full.columns == df.columns + ["split"]
+    assert {r[KEY]: r["split"] for r in full.collect()} == plain
