@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.columns import AGE_BANDS, CATEGORICAL, DEFAULT_THRESHOLD, KEY, LABEL
@@ -164,8 +164,6 @@ def cohort_top_risk(scored: DataFrame, cohort_filters: DataFrame, n: int = 15) -
     A rank filter over a window lets Spark keep only ``n`` rows per cohort in
     each task before the shuffle, so a cohort holding most customers is cheap.
     """
-    from pyspark.sql import Window
-
     members = _cohort_members(scored, cohort_filters)
     w = Window.partitionBy("cohort_id").orderBy(F.desc("score"), F.asc(KEY))
     return (
