@@ -54,22 +54,30 @@ def threshold_level(score) -> F.Column:
     return F.least(F.greatest(k, F.lit(LOW_K - 1)), F.lit(HIGH_K))
 
 
-def threshold_sweep(scored: DataFrame, label: str = LABEL) -> DataFrame:
+def threshold_sweep(scored: DataFrame, label: str = LABEL, by: list[str] | None = None) -> DataFrame:
     """Confusion counts, miss rate, false-alarm rate and F1 at k/100, k = 5..95.
 
     One grouped pass counts rows by the highest threshold each score reaches;
-    the 91 rows are then suffix sums over at most 92 small rows.
+    the 91 rows (per ``by`` group) are then suffix sums over at most 92 small
+    rows.
     """
+    by = by or []
     y = F.col(label)
-    counts = scored.where(F.col("score").isNotNull()).groupBy(threshold_level(F.col("score")).alias("k")).agg(
+    counts = scored.where(F.col("score").isNotNull()).groupBy(*by, threshold_level(F.col("score")).alias("k")).agg(
         F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg")
     )
-    levels = scored.sparkSession.range(LOW_K - 1, HIGH_K + 1).select(F.col("id").cast("int").alias("k"))
-    table = levels.join(counts, "k", "left").fillna(0, ["pos", "neg"])
-    # at most 92 rows: a single ordered window over them is trivial
-    above = Window.orderBy(F.desc("k")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = Window.partitionBy()
+    levels = F.explode(F.sequence(F.lit(LOW_K - 1), F.lit(HIGH_K))).alias("k")
+    if by:
+        frame = counts.select(*by).distinct().select(*by, levels)
+    else:
+        frame = scored.sparkSession.range(1).select(levels)
+    table = frame.join(counts, [*by, "k"], "left").fillna(0, ["pos", "neg"])
+    # at most 92 rows per group: ordered windows over them are trivial
+    parts = [F.col(c) for c in by]
+    above = Window.partitionBy(*parts).orderBy(F.desc("k")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everything = Window.partitionBy(*parts)
     swept = table.select(
+        *by,
         "k",
         F.sum("pos").over(above).alias("tp"),
         F.sum("neg").over(above).alias("fp"),
@@ -80,6 +88,7 @@ def threshold_sweep(scored: DataFrame, label: str = LABEL) -> DataFrame:
     fn, tn = F.col("P") - tp, F.col("N") - fp
     _, _, f1 = f1_of(tp, fp, fn)
     return swept.select(
+        *by,
         (F.col("k").cast("double") / F.lit(100.0)).alias("threshold"),
         tn.cast("long").alias("tn"), fp.cast("long").alias("fp"), fn.cast("long").alias("fn"), tp.cast("long").alias("tp"),
         F.try_divide(fn.cast("double"), (fn + tp).cast("double")).alias("miss_rate"),
@@ -124,6 +133,58 @@ def optimal_thresholds(sweep: DataFrame, costs: DataFrame, default: float = DEFA
     )
 
 
+def optimal_thresholds_by(sweep: DataFrame, costs: DataFrame, by: list[str],
+                          default: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per group and cost pair, the threshold of least cost, the lowest on ties.
+
+    Each group's 91-point curve is gathered into one array (one row per
+    group), and the size-checked cost pairs are attached to each group as one
+    array, so group x pair rows are produced without a join.
+    """
+    curves = sweep.groupBy(*by).agg(F.collect_list(F.struct("threshold", "fn", "fp")).alias("_curve"))
+    pairs = costs.select(F.collect_list(F.struct("setting_id", "cost_fn", "cost_fp"))).scalar()
+    expanded = curves.withColumn("_pairs", pairs).select(*by, "_curve", F.explode("_pairs").alias("_p")).select(
+        *by, "_curve", F.col("_p.setting_id").alias("setting_id"), F.col("_p.cost_fn").alias("cost_fn"),
+        F.col("_p.cost_fp").alias("cost_fp"),
+    )
+    priced = F.transform(
+        F.col("_curve"),
+        lambda s: F.struct(
+            (F.col("cost_fn") * s["fn"] + F.col("cost_fp") * s["fp"]).alias("cost"),
+            s["threshold"].alias("threshold"), s["fn"].alias("fn"), s["fp"].alias("fp"),
+        ),
+    )
+    best = F.array_min(priced)
+    return expanded.select(
+        *by, "setting_id", "cost_fn", "cost_fp",
+        best["threshold"].alias("best_threshold"), best["cost"].alias("min_cost"),
+        best["fn"].cast("long").alias("fn"), best["fp"].cast("long").alias("fp"),
+        (best["threshold"] - F.lit(default)).alias("gap_to_default"),
+    )
+
+
+def calibration(scored: DataFrame, bins: int = 10, label: str = LABEL) -> DataFrame:
+    """Predicted against observed high-risk rate per equal-width score bin on [0, 1]."""
+    s = F.col("score")
+    b = F.least(F.floor(s * F.lit(float(bins))).cast("int") + 1, F.lit(bins))
+    return (
+        scored.where(s.isNotNull())
+        .groupBy(b.alias("bin"))
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.avg(s).alias("mean_score"),
+            F.avg(F.col(label).cast("double")).alias("observed_rate"),
+        )
+        .select(
+            F.col("bin").cast("int").alias("bin"),
+            ((F.col("bin") - 1).cast("double") / F.lit(float(bins))).alias("lower"),
+            (F.col("bin").cast("double") / F.lit(float(bins))).alias("upper"),
+            "customers", "mean_score", "observed_rate",
+            (F.col("observed_rate") - F.col("mean_score")).alias("gap"),
+        )
+    )
+
+
 def score_steps(scored: DataFrame, label: str = LABEL, by: list[str] | None = None) -> DataFrame:
     """Per distinct score (descending): pos, neg, running tp and fp, and P, N.
 

@@ -69,3 +69,22 @@ def answer_dataset_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_report(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The highest-scoring customers as display rows for the portfolio assistant."""
     return reports.customer_report(load_scored(spark, data_dir), n)
+
+
+def assistant_topic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions per matched topic (none included), sessions asking, and the share
+    answered with generated text."""
+    from pyspark.sql import functions as F
+
+    q = read_table(spark, data_dir, "assistant_questions").select("question_id", "session_id", "question")
+    tagged = reports.tag_questions(q).join(q.select("question_id", "session_id"), "question_id")
+    answers = answer_assistant_questions(spark, data_dir).select("question_id", "source")
+    per_topic = tagged.join(answers, "question_id").select(
+        F.explode(F.when(F.size("topics") > 0, F.col("topics")).otherwise(F.array(F.lit("none")))).alias("topic"),
+        "session_id", "source",
+    )
+    return per_topic.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("questions"),
+        F.count_distinct("session_id").alias("sessions"),
+        (F.avg(F.when(F.col("source") == "llm", 1.0).otherwise(0.0)) * 100.0).alias("generated_pct"),
+    )

@@ -59,3 +59,45 @@ def request_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = load_scored(spark, data_dir, model)
     requests = complete_and_score(distinct_requests(spark, data_dir), read_table(spark, data_dir, "policyholders"), model)
     return evaluate.probe_percentiles(scored, requests.select("request_id", "score"), "request_id")
+
+
+def cohort_threshold_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost-optimal threshold of every cohort filter under every cost pair."""
+    from riskframe.operators.portfolio import with_cohorts
+    from riskframe.plans.inputs import cohort_filters
+
+    members = with_cohorts(load_scored(spark, data_dir), cohort_filters(spark, data_dir))
+    sweep = evaluate.threshold_sweep(members, by=["cohort_id"])
+    return evaluate.optimal_thresholds_by(sweep, _cost_grid(spark, data_dir), ["cohort_id"])
+
+
+def score_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Mean model score against the observed high-risk rate per score decile."""
+    return evaluate.calibration(load_scored(spark, data_dir), bins)
+
+
+def request_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of request: requests, flagged share and mean score, against the portfolio.
+
+    Requests are placed on the day they were made (``requested_at``), so late
+    arrivals count on their own day.
+    """
+    from pyspark.sql import functions as F
+
+    from riskframe.streaming.requests import complete_and_score
+
+    model = load_model(spark, data_dir)
+    scored = complete_and_score(distinct_requests(spark, data_dir), read_table(spark, data_dir, "policyholders"),
+                                model, keep=("requested_at",))
+    portfolio = load_scored(spark, data_dir, model).agg(
+        F.avg("score").alias("m"), F.avg(F.when(F.col("score") >= 0.5, 1.0).otherwise(0.0)).alias("f"))
+    daily = scored.groupBy(F.to_date("requested_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        (F.avg(F.col("flag").cast("double")) * 100.0).alias("flagged_pct"),
+        F.avg("score").alias("mean_score"),
+    )
+    return daily.select(
+        "day", "requests", "flagged_pct", "mean_score",
+        portfolio.select("m").scalar().alias("portfolio_mean_score"),
+        (F.col("mean_score") - portfolio.select("m").scalar()).alias("score_gap"),
+    )

@@ -179,3 +179,40 @@ def test_read_portfolio_csv(spark, tmp_path):
     assert rows[2]["health_score"] is None and rows[2]["age"] == 200
     inferred = read_portfolio_csv(spark, str(path), schema=None)
     assert inferred.count() == 2
+
+
+def test_cohort_costs_for_everyone_match_portfolio_costs(spark, sf01):
+    from riskframe.plans import portfolio_jobs
+
+    per_cohort = evaluation_jobs.cohort_threshold_costs(spark, sf01).toPandas()
+    everyone = evaluation_jobs.cost_optimal_thresholds(spark, sf01).toPandas().set_index("setting_id")
+    kpis = portfolio_jobs.cohort_kpis(spark, sf01).toPandas()
+    full = kpis[kpis.customers == kpis.customers.max()].cohort_id.iloc[0]
+    mine = per_cohort[per_cohort.cohort_id == full].set_index("setting_id")
+    assert len(mine) == len(everyone)
+    for col in ("best_threshold", "min_cost", "fn", "fp"):
+        assert (mine[col].sort_index() == everyone[col].sort_index()).all(), col
+    assert set(per_cohort.cohort_id) == set(kpis[kpis.customers > 0].cohort_id)
+
+
+def test_calibration_and_drift(spark, sf01, clean_pdf):
+    terms = read_table(spark, sf01, "risk_model_terms").toPandas()
+    s = _score(clean_pdf, terms)
+    got = evaluation_jobs.score_calibration(spark, sf01).toPandas().set_index("bin")
+    b = np.minimum(np.floor(s * 10).astype(int) + 1, 10)
+    for k, grp in pd.DataFrame({"b": b, "s": s, "y": clean_pdf[LABEL]}).groupby("b"):
+        assert got.loc[k, "customers"] == len(grp)
+        assert math.isclose(got.loc[k, "mean_score"], grp.s.mean(), rel_tol=1e-9)
+        assert math.isclose(got.loc[k, "observed_rate"], grp.y.mean(), rel_tol=1e-12)
+    drift = evaluation_jobs.request_score_drift(spark, sf01).toPandas()
+    requests = read_table(spark, sf01, "score_requests").toPandas().drop_duplicates("request_id")
+    per_day = requests.groupby(requests.requested_at.dt.date).size()
+    assert drift.set_index("day")["requests"].sort_index().to_list() == per_day.sort_index().to_list()
+
+
+def test_topic_volume_counts_every_question_topic(spark, sf01):
+    vol = assistant_jobs.assistant_topic_volume(spark, sf01).toPandas().set_index("topic")
+    tags = assistant_jobs.tag_questions(spark, sf01).toPandas()
+    expected = sum(max(len(t), 1) for t in tags.topics)
+    assert vol["questions"].sum() == expected
+    assert ((vol["generated_pct"] >= 0) & (vol["generated_pct"] <= 100)).all()
