@@ -73,18 +73,20 @@ def customer_report(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame
 
 def assistant_topic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions per matched topic (none included), sessions asking, and the share
-    answered with generated text."""
+    answered with generated text; one join of questions to their replies."""
     from pyspark.sql import functions as F
 
     q = read_table(spark, data_dir, "assistant_questions").select("question_id", "session_id", "question")
-    tagged = reports.tag_questions(q).join(q.select("question_id", "session_id"), "question_id")
-    answers = answer_assistant_questions(spark, data_dir).select("question_id", "source")
-    per_topic = tagged.join(answers, "question_id").select(
-        F.explode(F.when(F.size("topics") > 0, F.col("topics")).otherwise(F.array(F.lit("none")))).alias("topic"),
-        "session_id", "source",
+    replies = read_table(spark, data_dir, "assistant_responses").select("question_id", "response").distinct()
+    joined = reports.with_lowered(q).join(replies, "question_id", "left")
+    topics = reports.topics_of(F.col("_q"))
+    per_topic = joined.select(
+        F.explode(F.when(F.size(topics) > 0, topics).otherwise(F.array(F.lit("none")))).alias("topic"),
+        "session_id",
+        reports.usable_reply(F.col("response")).alias("_llm"),
     )
     return per_topic.groupBy("topic").agg(
         F.count(F.lit(1)).alias("questions"),
         F.count_distinct("session_id").alias("sessions"),
-        (F.avg(F.when(F.col("source") == "llm", 1.0).otherwise(0.0)) * 100.0).alias("generated_pct"),
+        (F.avg(F.when(F.col("_llm"), 1.0).otherwise(0.0)) * 100.0).alias("generated_pct"),
     )
