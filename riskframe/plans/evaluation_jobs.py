@@ -12,14 +12,17 @@ MAX_COST_PAIRS = 100_000
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """True and false negatives and positives at a threshold."""
     return evaluate.confusion(load_scored(spark, data_dir), threshold)
 
 
 def classification_metrics(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Accuracy, precision, recall and F1 of the positive class at a threshold."""
     return evaluate.classification_metrics(load_scored(spark, data_dir), threshold)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts, miss and false-alarm rates and F1 at 91 thresholds."""
     return evaluate.threshold_sweep(load_scored(spark, data_dir))
 
 
@@ -28,26 +31,32 @@ def _cost_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error cost at each of 91 thresholds for every cost pair."""
     return evaluate.cost_curve(threshold_sweep(spark, data_dir), _cost_grid(spark, data_dir))
 
 
 def cost_optimal_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cost pair, the threshold of least error cost over the scored portfolio."""
     return evaluate.optimal_thresholds(threshold_sweep(spark, data_dir), _cost_grid(spark, data_dir))
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC points per distinct score, collinear interior points removed."""
     return evaluate.roc_curve(load_scored(spark, data_dir))
 
 
 def auroc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact area under the ROC curve, ties counting one half."""
     return evaluate.auroc(load_scored(spark, data_dir))
 
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step-wise average precision (PR-AUC) without interpolation."""
     return evaluate.average_precision(load_scored(spark, data_dir))
 
 
 def score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's score and the percentage of customers scoring strictly lower."""
     return evaluate.score_percentiles(load_scored(spark, data_dir))
 
 

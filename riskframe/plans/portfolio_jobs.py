@@ -62,6 +62,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portfolio size and overall high-risk percentage."""
     return segments.portfolio_overview(load_portfolio(spark, data_dir, [LABEL]))
 
 
@@ -72,18 +73,22 @@ def cohort_policy_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_by_policy_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and high-risk percentage per exact policy type."""
     return segments.rate_by_policy_type(load_portfolio(spark, data_dir, [CATEGORICAL, LABEL]))
 
 
 def rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and high-risk percentage per half-open age band; capped ages fall in none."""
     return segments.rate_by_age_band(load_clean(spark, data_dir, ["age", LABEL]))
 
 
 def rate_by_chronic_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and high-risk percentage with and without chronic disease; both rows always."""
     return segments.rate_by_chronic_flag(load_portfolio(spark, data_dir, ["has_chronic_disease", LABEL]))
 
 
 def mean_health_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and mean of health scores per label value."""
     return segments.mean_by_class(load_portfolio(spark, data_dir, ["health_score", LABEL]), "health_score")
 
 
@@ -93,23 +98,28 @@ def age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_policy_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort filter and policy type among its members: customers and high-risk percentage."""
     cols = ["age", "health_score", CATEGORICAL, LABEL]
     return segments.cohort_policy_breakdown(load_clean(spark, data_dir, cols), cohort_filters(spark, data_dir))
 
 
 def cohort_kpis(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Per cohort filter: size, actual and flagged high-risk percentages and mean score."""
     return segments.cohort_kpis(load_scored(spark, data_dir), cohort_filters(spark, data_dir), threshold)
 
 
 def portfolio_score_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+    """Scores of the portfolio in equal bins on [0, 1], with percentages."""
     return segments.portfolio_score_histogram(load_scored(spark, data_dir), bins)
 
 
 def cohort_score_histogram(spark: SparkSession, data_dir: str, bins: int = 40) -> DataFrame:
+    """Scores of each cohort's members in equal bins on [0, 1]."""
     return segments.cohort_score_histogram(load_scored(spark, data_dir), cohort_filters(spark, data_dir), bins)
 
 
 def cohort_top_risk(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+    """The highest-scoring members of each cohort filter, score as a percentage."""
     return segments.cohort_top_risk(load_scored(spark, data_dir), cohort_filters(spark, data_dir), n)
 
 

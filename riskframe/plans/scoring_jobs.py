@@ -117,14 +117,17 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_n_by_score(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The n highest-scoring customers (at most 20)."""
     return topk.top_n_by_score(load_scored(spark, data_dir), n)
 
 
 def top_n_by_health(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Labelled high-risk customers with the lowest health scores (at most 20)."""
     return topk.top_n_by_health(load_portfolio(spark, data_dir, ["health_score", LABEL]), n)
 
 
 def first_n_flagged(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first labelled high-risk customers by customer number (at most 20)."""
     return topk.first_n_flagged(load_portfolio(spark, data_dir, [LABEL]), n)
 
 
