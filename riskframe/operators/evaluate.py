@@ -295,8 +295,14 @@ def score_percentiles(scored: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def probe_percentiles(population: DataFrame, probes: DataFrame, key: str) -> DataFrame:
-    """Place probe scores in a population: percentage of the population strictly lower."""
-    below = strictly_below_share(population, "score", probes, "score")
-    return probes.join(below, probes["score"] == below["_value"], "inner").select(
+    """Place probe scores in a population: percentage of the population strictly lower.
+
+    Many probes can share one score (the same stored profile scored again and
+    again), so the join to the per-score table splits off heavy scores.
+    """
+    from riskframe.operators.joins import skew_safe_join
+
+    below = strictly_below_share(population, "score", probes, "score").withColumnRenamed("_value", "score")
+    return skew_safe_join(probes, below, "score", "inner").select(
         key, "score", (F.col("below") * F.lit(100.0) / F.col("n")).alias("pct_below")
     )

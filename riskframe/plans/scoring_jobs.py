@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.columns import DEFAULT_SEED, KEY, LABEL, NUMERIC_FEATURES, PORTFOLIO_COLUMNS
 from riskframe.operators import features, linear, topk
+from riskframe.operators.joins import skew_safe_join
 from riskframe.operators.portfolio import lookup_customers, sample_customers as draw, snap_profiles as snap
 from riskframe.operators.portfolio import stratified_split as split
 from riskframe.plans.inputs import distinct_requests, load_clean, load_model, load_portfolio, load_scored, policyholders
@@ -90,7 +91,8 @@ def loaded_customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     per_customer = snapped.select(KEY, "stored_score", model.score().alias("snapped_score")).withColumn(
         "_found", F.lit(True))
     requests = distinct_requests(spark, data_dir).where(F.col(KEY).isNotNull()).select("request_id", KEY)
-    joined = requests.join(per_customer, KEY, "left")
+    # a demo customer can be named by a large share of requests: split it off
+    joined = skew_safe_join(requests, per_customer, KEY, "left")
     return joined.select(
         "request_id", KEY, F.coalesce("_found", F.lit(False)).alias("found"), "snapped_score", "stored_score",
         F.when(F.col("_found"), F.abs(F.col("snapped_score") - F.col("stored_score")) > F.lit(1e-9)).alias("changed"),

@@ -152,3 +152,17 @@ def test_split_with_all_columns_matches_plain_split(spark, sf001):
     full = stratified_split(df, 0.2, 42, keep_columns=True)
     assert full.columns == df.columns + ["split"]
     assert {r[KEY]: r["split"] for r in full.collect()} == plain
+
+
+def test_skew_safe_join_equals_plain_join(spark):
+    from riskframe.operators.joins import hot_keys, skew_safe_join
+
+    # made-up rows: key 7 holds most of the big side, key 9 has no partner
+    big = spark.createDataFrame([(i, 7 if i % 3 else i % 11) for i in range(3000)] + [(5000, None), (5001, 9)],
+                                "id long, k long")
+    small = spark.createDataFrame([(k, f"v{k}") for k in range(9)], "k long, v string")
+    assert hot_keys(big, "k", min_rows=10) == [7]
+    for how in ("left", "inner"):
+        got = skew_safe_join(big, small, "k", how, min_rows=10).orderBy("id").collect()
+        expected = big.join(small, "k", how).orderBy("id").collect()
+        assert [tuple(r.asDict().items()) for r in got] == [tuple(r.asDict().items()) for r in expected]
