@@ -287,9 +287,15 @@ def roc_curve(scored: DataFrame, label: str = LABEL) -> DataFrame:
 
 
 def score_percentiles(scored: DataFrame, key: str = KEY) -> DataFrame:
-    """Each row's score and the percentage of rows with a strictly lower score."""
-    below = strictly_below_share(scored, "score")
-    return scored.join(below, scored["score"] == below["_value"], "inner").select(
+    """Each row's score and the percentage of rows with a strictly lower score.
+
+    Customers with identical profiles share a score, so the join back to the
+    per-score table splits off heavy scores.
+    """
+    from riskframe.operators.joins import skew_safe_join
+
+    below = strictly_below_share(scored, "score").withColumnRenamed("_value", "score")
+    return skew_safe_join(scored.select(key, "score"), below, "score", "inner").select(
         key, "score", (F.col("below") * F.lit(100.0) / F.col("n")).alias("pct_below")
     )
 
