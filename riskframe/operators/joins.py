@@ -7,22 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.session import default_buckets
 
 MAX_HOT_KEYS = 1_000
 MIN_HOT_ROWS = 100_000
+SAMPLE_FRACTION = 0.01
 
 
-def hot_keys(big: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS, max_keys: int = MAX_HOT_KEYS) -> list:
-    """Keys of ``big`` holding more rows than one shuffle partition's fair share.
+def hot_keys(big: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS, max_keys: int = MAX_HOT_KEYS,
+             fraction: float = SAMPLE_FRACTION, seed: int = 7) -> list:
+    """Keys of ``big`` estimated to hold more than ``min_rows`` rows, heaviest first.
 
-    The count per key is partially aggregated before its shuffle; only the
-    heaviest ``max_keys`` keys (a top-n) reach Spark's driver.
+    The estimate comes from a seeded sample: a key above ``min_rows`` rows
+    shows up about ``min_rows * fraction`` times in it, far above the noise.
+    Counting the sample is partially aggregated before its shuffle, and only
+    the heaviest ``max_keys`` keys (a top-n) reach Spark's driver.
     """
-    total = big.count()
-    share = max(min_rows, total // max(1, default_buckets(big.sparkSession)))
-    counts = big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    heavy = counts.where(F.col("_n") > F.lit(share)).orderBy(F.desc("_n")).limit(max_keys).collect()
+    threshold = max(1, int(min_rows * fraction))
+    sample = big.where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    heavy = counts.where(F.col("_n") >= F.lit(threshold)).orderBy(F.desc("_n")).limit(max_keys).collect()
     return [r[key] for r in heavy]
 
 
@@ -35,7 +38,7 @@ def skew_safe_join(big: DataFrame, small: DataFrame, key: str, how: str = "left"
     rows take an ordinary shuffle join. The result equals ``big.join(small,
     key, how)``.
     """
-    hot = list(keys) if keys is not None else hot_keys(big, key, min_rows)
+    hot = list(keys) if keys is not None else hot_keys(big, key, min_rows, fraction=SAMPLE_FRACTION)
     if not hot:
         return big.join(small, key, how)
     is_hot = F.col(key).isin(hot)

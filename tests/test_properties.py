@@ -161,8 +161,8 @@ def test_skew_safe_join_equals_plain_join(spark):
     big = spark.createDataFrame([(i, 7 if i % 3 else i % 11) for i in range(3000)] + [(5000, None), (5001, 9)],
                                 "id long, k long")
     small = spark.createDataFrame([(k, f"v{k}") for k in range(9)], "k long, v string")
-    assert hot_keys(big, "k", min_rows=10) == [7]
+    assert hot_keys(big, "k", min_rows=500, fraction=0.5) == [7]
     for how in ("left", "inner"):
-        got = skew_safe_join(big, small, "k", how, min_rows=10).orderBy("id").collect()
+        got = skew_safe_join(big, small, "k", how, keys=[7]).orderBy("id").collect()
         expected = big.join(small, "k", how).orderBy("id").collect()
         assert [tuple(r.asDict().items()) for r in got] == [tuple(r.asDict().items()) for r in expected]
