@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from riskframe.plans import find_job, reference_sql, reference_sql_names
 from tests.conftest import assert_same_rows, run_duckdb, sql_key
 
 
+SCALES = ["sf0.01", "odd"] + (["sf0.1"] if os.environ.get("RISKFRAME_LARGE_TESTS") else [])
+
+
 @pytest.mark.parametrize("name", reference_sql_names())
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", SCALES)
 def test_job_matches_reference_sql(spark, name, scale):
     from tests.conftest import data_dir
 
