@@ -8,6 +8,8 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riskframe.columns import KEY, LABEL, NUMERIC_FEATURES
@@ -166,3 +168,34 @@ def test_skew_safe_join_equals_plain_join(spark):
         got = skew_safe_join(big, small, "k", how, keys=[7]).orderBy("id").collect()
         expected = big.join(small, "k", how).orderBy("id").collect()
         assert [tuple(r.asDict().items()) for r in got] == [tuple(r.asDict().items()) for r in expected]
+
+
+def test_each_repeat_is_a_permutation_of_the_rows(spark, sf001):
+    from riskframe.operators.explain import permuted_rows
+
+    df = load_portfolio(spark, sf001, ["age", "bmi"])
+    rows = permuted_rows(df, ["age", "bmi"], repeats=3, seed=11).toPandas()
+    original = df.toPandas()
+    assert len(rows) == 3 * len(original)
+    for _, grp in rows.groupby("repeat"):
+        assert grp[KEY].is_unique and set(grp[KEY]) == set(original[KEY])
+        assert sorted(grp["d_age"]) == sorted(original["age"])
+        assert sorted(grp["d_bmi"]) == sorted(original["bmi"])
+        # donors move: far fewer rows keep their own value than a fixed copy would
+        merged = grp.merge(original, on=KEY, suffixes=("", "_own"))
+        assert (merged["d_bmi"] == merged["bmi_own"]).mean() < 0.5
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.integers(-5, 5).map(float), st.floats(-1e6, 1e6, allow_nan=False), st.just(float("nan")),
+                          st.none()), min_size=0, max_size=60),
+       st.sampled_from([0.0, 0.25, 0.5, 0.9, 1.0]))
+def test_exact_quantile_property(spark, values, p):
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = exact_quantiles(df, "v", {"q": p}, median_as_mean=False).first()
+    clean = np.array([v for v in values if v is not None and v == v])
+    assert got["n"] == len(clean)
+    if len(clean) == 0:
+        assert got["q"] is None
+    else:
+        assert math.isclose(got["q"], float(np.quantile(clean, p)), rel_tol=1e-9, abs_tol=1e-9)
