@@ -185,10 +185,13 @@ def calibration(scored: DataFrame, bins: int = 10, label: str = LABEL) -> DataFr
     )
 
 
-def score_steps(scored: DataFrame, label: str = LABEL, by: list[str] | None = None) -> DataFrame:
+def score_steps(scored: DataFrame, label: str = LABEL, by: list[str] | None = None,
+                with_next: bool = False) -> DataFrame:
     """Per distinct score (descending): pos, neg, running tp and fp, and P, N.
 
-    ``by`` groups the computation (e.g. per model or per shuffled feature).
+    ``by`` groups the computation (e.g. per model or per shuffled feature);
+    ``with_next`` adds the next (lower) score's counts as ``pos_next`` and
+    ``neg_next``.
     """
     by = by or []
     y = F.col(label)
@@ -198,6 +201,7 @@ def score_steps(scored: DataFrame, label: str = LABEL, by: list[str] | None = No
     steps = running_totals(
         distinct, F.col("score"), {"tp": F.col("pos"), "fp": F.col("neg"), "j": F.lit(1)},
         partition_by=by, descending=True,
+        leads={"pos_next": F.col("pos"), "neg_next": F.col("neg")} if with_next else None,
     )
     totals = distinct.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     if by:
@@ -267,12 +271,12 @@ def roc_curve(scored: DataFrame, label: str = LABEL) -> DataFrame:
     Point j is interior-collinear when the next score has the same numbers of
     positives and negatives as it does (zero second differences of fp and tp).
     """
-    steps = score_steps(scored, label)
-    nxt = steps.select((F.col("j") - 1).alias("j"), F.col("pos").alias("pos_next"), F.col("neg").alias("neg_next"))
-    last = steps.agg(F.max("j")).scalar()
-    marked = steps.join(nxt, "j", "left").withColumn(
+    steps = score_steps(scored, label, with_next=True)
+    # the last point has no next score; interior points stay when the next
+    # score's counts differ from theirs (non-zero second differences)
+    marked = steps.withColumn(
         "keep",
-        (F.col("j") == 1) | (F.col("j") == last)
+        (F.col("j") == 1) | F.col("pos_next").isNull()
         | (F.col("pos_next") != F.col("pos")) | (F.col("neg_next") != F.col("neg")),
     ).where("keep")
     numbered = running_totals(marked, F.col("score"), {"point": F.lit(1)}, descending=True)

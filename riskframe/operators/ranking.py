@@ -80,6 +80,7 @@ def running_totals(
     descending: bool = False,
     buckets: int | None = None,
     bounds: list[float] | None = None,
+    leads: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add inclusive running totals of each ``sums`` expression.
 
@@ -91,32 +92,53 @@ def running_totals(
     be null. ``bounds`` may give the range cut points when the key's
     distribution is known (see ``uniform_hash_bounds``); otherwise they are
     sampled.
+
+    ``leads`` adds, per output name, the expression's value on the next row
+    of the group in the same order (null on the last row). Inside a range it
+    is a window ``lead``; the last row of a range takes the first row of the
+    next non-empty range from the small per-range table, so no row is joined
+    to its successor through a shuffle. It requires ``key`` to be unique
+    within a group.
     """
     spark = df.sparkSession
     n_buckets = min(MAX_BUCKETS, buckets or default_buckets(spark))
     parts = [F.col(c) for c in partition_by]
     weights = {f"_w_{name}": expr for name, expr in sums.items()}
-    keyed = df.withColumn("_key", key).withColumns(weights)
+    leads = dict(leads or {})
+    keyed = df.withColumn("_key", key).withColumns(weights).withColumns({f"_v_{n}": e for n, e in leads.items()})
     if bounds is None:
         bounds = range_bounds(keyed, F.col("_key"), n_buckets)
     ranged = _with_bucket(keyed, bounds)
     if descending:
         ranged = ranged.withColumn(_BUCKET, F.lit(len(bounds)) - F.col(_BUCKET))
-    totals = ranged.groupBy(*partition_by, _BUCKET).agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
+    first_of = F.max_by if descending else F.min_by
+    firsts = [first_of(F.struct(*[F.col(f"_v_{n}").alias(n) for n in leads]), F.col("_key")).alias("_first")] if leads else []
+    totals = ranged.groupBy(*partition_by, _BUCKET).agg(*[F.sum(w).alias(f"_t_{w}") for w in weights], *firsts)
     before = Window.partitionBy(*parts).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    next_range = Window.partitionBy(*parts).orderBy(_BUCKET)
     offsets = totals.select(
         *partition_by,
         _BUCKET,
         *[F.coalesce(F.sum(f"_t_{w}").over(before), F.lit(0)).alias(f"_o_{w}") for w in weights],
+        *([F.lead("_first").over(next_range).alias("_next_first")] if leads else []),
     )
     order = [F.col("_key").desc() if descending else F.col("_key").asc(), *tie_breakers]
     within = Window.partitionBy(*parts, F.col(_BUCKET)).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    local = ranged.withColumns({f"_l_{w}": F.sum(w).over(within) for w in weights})
+    ordered = Window.partitionBy(*parts, F.col(_BUCKET)).orderBy(*order)
+    local = ranged.withColumns({f"_l_{w}": F.sum(w).over(within) for w in weights}).withColumns(
+        {f"_n_{n}": F.lead(f"_v_{n}").over(ordered) for n in leads}
+    ).withColumns({"_last": F.lead(F.lit(1)).over(ordered).isNull()} if leads else {})
     joined = local.join(offsets, on=[*partition_by, _BUCKET], how="inner")
     out = joined.withColumns({name: F.col(f"_o__w_{name}") + F.col(f"_l__w_{name}") for name in sums})
-    helpers = ["_key", _BUCKET, *weights, *[f"_l_{w}" for w in weights], *[f"_o_{w}" for w in weights]]
+    out = out.withColumns(
+        {n: F.when(F.col("_last"), F.col(f"_next_first.{n}")).otherwise(F.col(f"_n_{n}")) for n in leads}
+    )
+    helpers = ["_key", _BUCKET, *weights, *[f"_l_{w}" for w in weights], *[f"_o_{w}" for w in weights],
+               *[f"_v_{n}" for n in leads], *[f"_n_{n}" for n in leads]]
+    if leads:
+        helpers += ["_last", "_next_first"]
     return out.drop(*helpers)
 
 

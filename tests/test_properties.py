@@ -199,3 +199,19 @@ def test_exact_quantile_property(spark, values, p):
         assert got["q"] is None
     else:
         assert math.isclose(got["q"], float(np.quantile(clean, p)), rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_running_totals_leads_match_pandas(spark):
+    rng = random.Random(5)
+    rows = [(g, float(k), rng.randint(0, 9)) for g in ("a", "b") for k in rng.sample(range(5000), 400)]
+    df = spark.createDataFrame(rows, "g string, k double, w int")
+    for desc in (False, True):
+        out = running_totals(df, F.col("k"), {"c": F.lit(1)}, partition_by=["g"], descending=desc, buckets=6,
+                             leads={"w_next": F.col("w"), "k_next": F.col("k")}).toPandas()
+        ref = pd.DataFrame(rows, columns=["g", "k", "w"]).sort_values(["g", "k"], ascending=[True, not desc])
+        ref["w_next_ref"] = ref.groupby("g")["w"].shift(-1)
+        ref["k_next_ref"] = ref.groupby("g")["k"].shift(-1)
+        m = out.merge(ref, on=["g", "k", "w"])
+        assert len(m) == len(rows)
+        assert ((m["k_next"] == m["k_next_ref"]) | (m["k_next"].isna() & m["k_next_ref"].isna())).all()
+        assert ((m["w_next"] == m["w_next_ref"]) | (m["w_next"].isna() & m["w_next_ref"].isna())).all()
