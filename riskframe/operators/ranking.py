@@ -159,6 +159,7 @@ def exact_quantiles(
     probabilities: Mapping[str, float],
     group_by: Sequence[str] = (),
     median_as_mean: bool = True,
+    summary: bool = False,
 ) -> DataFrame:
     """Exact quantiles by linear interpolation at position (n - 1) * p.
 
@@ -168,15 +169,21 @@ def exact_quantiles(
     values. With ``median_as_mean`` the 0.5 quantile is the mean of the two
     middle values, as medians are usually defined. Rows are first reduced to
     distinct values with counts, so heavy ties cost nothing, and no task
-    ever holds a whole group.
+    ever holds a whole group. With ``summary`` the same (value, count) table
+    also gives ``minimum``, ``maximum`` and ``mean``, without another scan.
     """
     group_by = list(group_by)
     counts = value_counts(df, value, group_by)
     cum = running_totals(counts, F.col("_value"), {"_cum": F.col("_count")}, group_by)
+    extra = [
+        F.min("_value").alias("minimum"),
+        F.max("_value").alias("maximum"),
+        (F.sum(F.col("_value") * F.col("_count")) / F.sum("_count")).alias("mean"),
+    ] if summary else []
     # group sizes: a table of groups, or one number attached as a scalar
     if group_by:
-        sizes = counts.groupBy(*group_by).agg(F.sum("_count").alias("n"))
-        cum = cum.join(sizes, group_by, "inner")
+        sizes = counts.groupBy(*group_by).agg(F.sum("_count").alias("n"), *extra)
+        cum = cum.join(sizes.select(*group_by, "n"), group_by, "inner")
     else:
         cum = cum.withColumn("n", counts.agg(F.coalesce(F.sum("_count"), F.lit(0))).scalar())
     targets = []
@@ -214,8 +221,10 @@ def exact_quantiles(
     found = hits.groupBy(*group_by).agg(*exprs)
     if group_by:
         return sizes.join(found, on=group_by, how="left")
-    n = counts.agg(F.coalesce(F.sum("_count"), F.lit(0)).alias("n"))
-    return n.select(F.col("n").cast("long").alias("n"), *[found.select(name).scalar().alias(name) for name in probabilities])
+    n = counts.agg(F.coalesce(F.sum("_count"), F.lit(0)).alias("n"), *extra)
+    keep = ["minimum", "maximum", "mean"] if summary else []
+    return n.select(F.col("n").cast("long").alias("n"), *keep,
+                    *[found.select(name).scalar().alias(name) for name in probabilities])
 
 
 def strictly_below_share(
