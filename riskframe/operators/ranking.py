@@ -172,8 +172,19 @@ def exact_quantiles(
     ever holds a whole group. With ``summary`` the same (value, count) table
     also gives ``minimum``, ``maximum`` and ``mean``, without another scan.
     """
+    return quantiles_from_counts(value_counts(df, value, group_by), probabilities, group_by, median_as_mean, summary)
+
+
+def quantiles_from_counts(
+    counts: DataFrame,
+    probabilities: Mapping[str, float],
+    group_by: Sequence[str] = (),
+    median_as_mean: bool = True,
+    summary: bool = False,
+) -> DataFrame:
+    """``exact_quantiles`` from a table of (group, ``_value``, ``_count``) as made
+    by ``value_counts``, for callers that use the counts for more."""
     group_by = list(group_by)
-    counts = value_counts(df, value, group_by)
     cum = running_totals(counts, F.col("_value"), {"_cum": F.col("_count")}, group_by)
     extra = [
         F.min("_value").alias("minimum"),
