@@ -110,3 +110,26 @@ def request_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         portfolio.select("m").scalar().alias("portfolio_mean_score"),
         (F.col("mean_score") - portfolio.select("m").scalar()).alias("score_gap"),
     )
+
+
+def request_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of arrival: requests, exact median and 95th-percentile delay between
+    sending and arrival in seconds, the longest delay, and the share over an hour late."""
+    from pyspark.sql import functions as F
+
+    from riskframe.operators.ranking import exact_quantiles
+
+    requests = distinct_requests(spark, data_dir).select(
+        F.to_date("received_at").alias("day"),
+        (F.unix_micros("received_at") - F.unix_micros("requested_at")).cast("double").alias("_us"),
+    ).withColumn("delay_s", F.col("_us") / F.lit(1e6))
+    quantiles = exact_quantiles(requests, "delay_s", {"median_delay_s": 0.5, "p95_delay_s": 0.95}, group_by=["day"],
+                                median_as_mean=True)
+    per_day = requests.groupBy("day").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.max("delay_s").alias("max_delay_s"),
+        (F.avg(F.when(F.col("delay_s") > 3600.0, 1.0).otherwise(0.0)) * 100.0).alias("late_pct"),
+    )
+    return per_day.join(quantiles.select("day", "median_delay_s", "p95_delay_s"), "day", "left").select(
+        "day", "requests", "median_delay_s", "p95_delay_s", "max_delay_s", "late_pct"
+    )

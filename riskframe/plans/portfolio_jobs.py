@@ -128,3 +128,23 @@ def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     from riskframe.operators.features import category_levels as levels
 
     return levels(policyholders(spark, data_dir), CATEGORICAL)
+
+
+def policy_mix_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each policy type within every age band and chronic-disease group,
+    with the group's high-risk percentage per policy type."""
+    from pyspark.sql import Window
+
+    df = load_clean(spark, data_dir, ["age", "has_chronic_disease", CATEGORICAL, LABEL])
+    groups = (
+        df.withColumn("band", age_band("age"))
+        .where(F.col("band").isNotNull() & F.col(CATEGORICAL).isNotNull())
+        .groupBy("band", "has_chronic_disease", CATEGORICAL)
+        .agg(F.count(F.lit(1)).alias("customers"), (F.avg(F.col(LABEL).cast("double")) * 100.0).alias("rate_pct"))
+    )
+    # a few rows per (band, flag) group after the aggregate: the share is a small window
+    total = Window.partitionBy("band", "has_chronic_disease")
+    return groups.select(
+        "band", "has_chronic_disease", CATEGORICAL, "customers",
+        (F.col("customers") * F.lit(100.0) / F.sum("customers").over(total)).alias("share_pct"), "rate_pct",
+    )

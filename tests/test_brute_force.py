@@ -216,3 +216,33 @@ def test_topic_volume_counts_every_question_topic(spark, sf01):
     expected = sum(max(len(t), 1) for t in tags.topics)
     assert vol["questions"].sum() == expected
     assert ((vol["generated_pct"] >= 0) & (vol["generated_pct"] <= 100)).all()
+
+
+def test_request_lateness(spark, sf01):
+    got = evaluation_jobs.request_lateness(spark, sf01).toPandas().set_index("day").sort_index()
+    r = read_table(spark, sf01, "score_requests").toPandas().drop_duplicates("request_id")
+    r["delay"] = (r.received_at - r.requested_at).dt.total_seconds()
+    r["day"] = r.received_at.dt.date
+    for day, grp in r.groupby("day"):
+        row = got.loc[day]
+        d = grp.delay.to_numpy()
+        assert row["requests"] == len(d)
+        assert math.isclose(row["median_delay_s"], float(np.median(d)), rel_tol=1e-9, abs_tol=1e-6)
+        assert math.isclose(row["p95_delay_s"], float(np.quantile(d, 0.95)), rel_tol=1e-9, abs_tol=1e-6)
+        assert math.isclose(row["late_pct"], 100 * (d > 3600).mean(), rel_tol=1e-9)
+
+
+def test_policy_mix_by_band(spark, sf01, clean_pdf):
+    from riskframe.plans import portfolio_jobs
+
+    got = portfolio_jobs.policy_mix_by_band(spark, sf01).toPandas()
+    df = clean_pdf.copy()
+    df["band"] = pd.cut(df.age, [18, 40, 60, 100], right=False, labels=["18-40", "40-60", "60-100"])
+    df = df[df.band.notna()]
+    counts = df.groupby(["band", "has_chronic_disease", "policy_type"], observed=True).size()
+    assert len(got) == len(counts)
+    for r in got.itertuples():
+        n = counts[(r.band, r.has_chronic_disease, r.policy_type)]
+        group = counts.loc[(r.band, r.has_chronic_disease)].sum()
+        assert r.customers == n and math.isclose(r.share_pct, 100 * n / group, rel_tol=1e-9)
+    assert np.allclose(got.groupby(["band", "has_chronic_disease"]).share_pct.sum(), 100.0)
