@@ -83,10 +83,10 @@ def assistant_topic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     per_topic = joined.select(
         F.explode(F.when(F.size(topics) > 0, topics).otherwise(F.array(F.lit("none")))).alias("topic"),
         "session_id",
-        reports.usable_reply(F.col("response")).alias("_llm"),
+        reports.usable_reply(F.col("response")).alias("_generated"),
     )
     return per_topic.groupBy("topic").agg(
         F.count(F.lit(1)).alias("questions"),
         F.count_distinct("session_id").alias("sessions"),
-        (F.avg(F.when(F.col("_llm"), 1.0).otherwise(0.0)) * 100.0).alias("generated_pct"),
+        (F.avg(F.when(F.col("_generated"), 1.0).otherwise(0.0)) * 100.0).alias("generated_pct"),
     )

@@ -34,11 +34,11 @@ def test_bundle_round_trip_scores_identically(spark, sf001, tmp_path):
 def test_tree_models_reach_the_linear_score_on_held_out_rows(spark, sf001):
     train, test = split_portfolio(spark, sf001)
     model = load_model(spark, sf001)
-    reference = evaluate.auroc(test.withColumn("score", model.score())).first()["auroc"]
+    linear_auc = evaluate.auroc(test.withColumn("score", model.score())).first()["auroc"]
     plain = None
     for fit in (lambda: models.train_random_forest(train, trees=50), lambda: models.train_gradient_boosting(train, rounds=30)):
         fitted = fit()
         got = evaluate.auroc(fitted.score(test)).first()["auroc"]
-        assert got >= reference - 0.08, (fitted.name, got, reference)
+        assert got >= linear_auc - 0.08, (fitted.name, got, linear_auc)
         plain = fitted
-    assert plain is not None and math.isfinite(reference)
+    assert plain is not None and math.isfinite(linear_auc)
