@@ -136,3 +136,22 @@ def test_write_steps(spark, sf001, tmp_path):
     answers = spark.read.parquet(str(tmp_path / "answers"))
     assert answers.count() == read_table(spark, sf001, "assistant_questions").count()
     assert answers.where("answer is null").count() == 0
+
+
+def test_one_stream_feeds_scores_and_narratives(spark, sf001, tmp_path):
+    from riskframe.streaming.requests import score_and_explain_stream
+
+    src = tmp_path / "data"
+    src.mkdir()
+    for name in ("policyholders", "risk_model_terms"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), src / f"{name}.parquet")
+    requests = pq.read_table(os.path.join(sf001, "score_requests.parquet"))
+    half = requests.num_rows // 2
+    pq.write_table(requests.slice(0, half), src / "score_requests.parquet")
+    scored_path, text_path = str(tmp_path / "scored"), str(tmp_path / "narratives")
+    score_and_explain_stream(spark, str(src), scored_path, text_path, max_files_per_trigger=1)
+    pq.write_table(requests.slice(half - 20), src / "score_requests_2.parquet")
+    scored, text = score_and_explain_stream(spark, str(src), scored_path, text_path, max_files_per_trigger=1)
+    expected = len(set(requests.column("request_id").to_pylist()))
+    assert scored.count() == expected and scored.select("request_id").distinct().count() == expected
+    assert text.count() == expected and text.join(scored, "request_id").count() == expected
