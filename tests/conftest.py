@@ -54,6 +54,8 @@ def sql_key(sql: str) -> list[str]:
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp) and v.tz is None and v == v.normalize():
+        return v.date()
     if isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "tolist"):
