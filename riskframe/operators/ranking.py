@@ -111,9 +111,22 @@ def running_totals(
     ranged = _with_bucket(keyed, bounds)
     if descending:
         ranged = ranged.withColumn(_BUCKET, F.lit(len(bounds)) - F.col(_BUCKET))
-    first_of = F.max_by if descending else F.min_by
-    firsts = [first_of(F.struct(*[F.col(f"_v_{n}").alias(n) for n in leads]), F.col("_key")).alias("_first")] if leads else []
-    totals = ranged.groupBy(*partition_by, _BUCKET).agg(*[F.sum(w).alias(f"_t_{w}") for w in weights], *firsts)
+    totals = ranged.groupBy(*partition_by, _BUCKET).agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
+    order = [F.col("_key").desc() if descending else F.col("_key").asc(), *tie_breakers]
+    within = Window.partitionBy(*parts, F.col(_BUCKET)).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ordered = Window.partitionBy(*parts, F.col(_BUCKET)).orderBy(*order)
+    local = ranged.withColumns({f"_l_{w}": F.sum(w).over(within) for w in weights})
+    if leads:
+        local = local.withColumns({f"_n_{n}": F.lead(f"_v_{n}").over(ordered) for n in leads}).withColumns(
+            {"_last": F.lead(F.lit(1)).over(ordered).isNull(), "_head": F.lag(F.lit(1)).over(ordered).isNull()}
+        )
+        # each range's first row, taken from the same window pass: ranges x groups rows
+        firsts = local.where(F.col("_head")).select(
+            *partition_by, _BUCKET, F.struct(*[F.col(f"_v_{n}").alias(n) for n in leads]).alias("_first")
+        )
+        totals = totals.join(firsts, [*partition_by, _BUCKET], "left")
     before = Window.partitionBy(*parts).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     next_range = Window.partitionBy(*parts).orderBy(_BUCKET)
     offsets = totals.select(
@@ -122,14 +135,6 @@ def running_totals(
         *[F.coalesce(F.sum(f"_t_{w}").over(before), F.lit(0)).alias(f"_o_{w}") for w in weights],
         *([F.lead("_first").over(next_range).alias("_next_first")] if leads else []),
     )
-    order = [F.col("_key").desc() if descending else F.col("_key").asc(), *tie_breakers]
-    within = Window.partitionBy(*parts, F.col(_BUCKET)).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ordered = Window.partitionBy(*parts, F.col(_BUCKET)).orderBy(*order)
-    local = ranged.withColumns({f"_l_{w}": F.sum(w).over(within) for w in weights}).withColumns(
-        {f"_n_{n}": F.lead(f"_v_{n}").over(ordered) for n in leads}
-    ).withColumns({"_last": F.lead(F.lit(1)).over(ordered).isNull()} if leads else {})
     joined = local.join(offsets, on=[*partition_by, _BUCKET], how="inner")
     out = joined.withColumns({name: F.col(f"_o__w_{name}") + F.col(f"_l__w_{name}") for name in sums})
     out = out.withColumns(
@@ -138,7 +143,7 @@ def running_totals(
     helpers = ["_key", _BUCKET, *weights, *[f"_l_{w}" for w in weights], *[f"_o_{w}" for w in weights],
                *[f"_v_{n}" for n in leads], *[f"_n_{n}" for n in leads]]
     if leads:
-        helpers += ["_last", "_next_first"]
+        helpers += ["_last", "_head", "_next_first"]
     return out.drop(*helpers)
 
 
