@@ -111,7 +111,8 @@ def running_totals(
     ranged = _with_bucket(keyed, bounds)
     if descending:
         ranged = ranged.withColumn(_BUCKET, F.lit(len(bounds)) - F.col(_BUCKET))
-    totals = ranged.groupBy(*partition_by, _BUCKET).agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
+    first_key = [(F.max if descending else F.min)("_key").alias("_fk")] if leads else []
+    totals = ranged.groupBy(*partition_by, _BUCKET).agg(*[F.sum(w).alias(f"_t_{w}") for w in weights], *first_key)
     order = [F.col("_key").desc() if descending else F.col("_key").asc(), *tie_breakers]
     within = Window.partitionBy(*parts, F.col(_BUCKET)).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -120,13 +121,16 @@ def running_totals(
     local = ranged.withColumns({f"_l_{w}": F.sum(w).over(within) for w in weights})
     if leads:
         local = local.withColumns({f"_n_{n}": F.lead(f"_v_{n}").over(ordered) for n in leads}).withColumns(
-            {"_last": F.lead(F.lit(1)).over(ordered).isNull(), "_head": F.lag(F.lit(1)).over(ordered).isNull()}
+            {"_last": F.lead(F.lit(1)).over(ordered).isNull()}
         )
-        # each range's first row, taken from the same window pass: ranges x groups rows
-        firsts = local.where(F.col("_head")).select(
+        # each range's first row: its key comes with the range totals (ranges x
+        # groups rows, broadcast), and the rows holding those keys are picked
+        # out by a map-side lookup, without another sort
+        heads = totals.select(*partition_by, _BUCKET, "_fk")
+        firsts = ranged.join(F.broadcast(heads), [*partition_by, _BUCKET]).where(F.col("_key") == F.col("_fk")).select(
             *partition_by, _BUCKET, F.struct(*[F.col(f"_v_{n}").alias(n) for n in leads]).alias("_first")
         )
-        totals = totals.join(firsts, [*partition_by, _BUCKET], "left")
+        totals = totals.drop("_fk").join(firsts, [*partition_by, _BUCKET], "left")
     before = Window.partitionBy(*parts).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     next_range = Window.partitionBy(*parts).orderBy(_BUCKET)
     offsets = totals.select(
@@ -143,7 +147,7 @@ def running_totals(
     helpers = ["_key", _BUCKET, *weights, *[f"_l_{w}" for w in weights], *[f"_o_{w}" for w in weights],
                *[f"_v_{n}" for n in leads], *[f"_n_{n}" for n in leads]]
     if leads:
-        helpers += ["_last", "_head", "_next_first"]
+        helpers += ["_last", "_next_first"]
     return out.drop(*helpers)
 
 
