@@ -14,6 +14,14 @@ from riskframe.plans.inputs import load_clean, load_model
 from riskframe.sources.tables import read_table
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf01(request):
+    """Each check runs on the regular tables and on the copy with nulls, repeats and repeated keys."""
+    from tests.conftest import data_dir
+
+    return data_dir(request.param)
+
+
 @pytest.fixture(scope="module")
 def clean_pdf(spark, sf01):
     return load_clean(spark, sf01).toPandas()
