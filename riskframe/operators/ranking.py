@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import valid
-from riskframe.session import default_buckets
+from riskframe.session import default_buckets, work_dir
 
 _BUCKET = "_range_bucket"
 MAX_BUCKETS = 1 << 17
@@ -107,6 +107,11 @@ def running_totals(
     leads = dict(leads or {})
     keyed = df.withColumn("_key", key).withColumns(weights).withColumns({f"_v_{n}": e for n, e in leads.items()})
     if bounds is None:
+        # Sampling the cut points is a job of its own; writing the (already
+        # reduced) input to the shared checkpoint folder first lets that job
+        # and the main pass read it instead of re-running everything upstream.
+        work_dir(spark)
+        keyed = keyed.checkpoint()
         bounds = range_bounds(keyed, F.col("_key"), n_buckets)
     ranged = _with_bucket(keyed, bounds)
     if descending:
