@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.columns import DEFAULT_SEED, KEY, LABEL, NUMERIC_FEATURES, PORTFOLIO_COLUMNS
+from riskframe.columns import CATEGORICAL, DEFAULT_SEED, KEY, LABEL, NUMERIC_FEATURES, PORTFOLIO_COLUMNS
 from riskframe.operators import features, linear, topk
 from riskframe.operators.joins import skew_safe_join
 from riskframe.operators.portfolio import lookup_customers, sample_customers as draw, snap_profiles as snap
@@ -161,3 +161,30 @@ def decision_prompts(spark: SparkSession, data_dir: str, threshold: float = 0.5)
     return prompts(load_portfolio(spark, data_dir), model, threshold)
 
 
+
+
+def snapped_score_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per form widget, how far snapping a stored customer moves the model score:
+    customers changed, mean and largest absolute change, with only that widget snapped.
+
+    Every customer is rescored once per widget in one projection (five rows per
+    customer), then reduced by a partial aggregate.
+    """
+    widgets = ["age", "annual_income", "health_score", "past_claims_amount", "bmi"]
+    model = load_model(spark, data_dir)
+    clean = load_clean(spark, data_dir).withColumn("stored_score", model.score())
+    both = snap(clean.withColumns({f"_raw_{w}": F.col(w) for w in widgets}),
+                keep=["stored_score", *[f"_raw_{w}" for w in widgets]])
+    per_widget = both.select(
+        KEY, "stored_score", F.col("has_chronic_disease").cast("int").alias("has_chronic_disease"), CATEGORICAL,
+        *[F.col(w).alias(f"_snap_{w}") for w in widgets], *[f"_raw_{w}" for w in widgets],
+        F.explode(F.array(*[F.lit(w) for w in widgets])).alias("widget"),
+    ).withColumns(
+        {w: F.when(F.col("widget") == F.lit(w), F.col(f"_snap_{w}")).otherwise(F.col(f"_raw_{w}")) for w in widgets}
+    )
+    gap = F.abs(model.score() - F.col("stored_score"))
+    return per_widget.groupBy("widget").agg(
+        F.count_if(gap > F.lit(1e-9)).alias("customers_changed"),
+        F.avg(gap).alias("mean_abs_change"),
+        F.max(gap).alias("max_abs_change"),
+    )

@@ -254,3 +254,25 @@ def test_policy_mix_by_band(spark, sf01, clean_pdf):
         group = counts.loc[(r.band, r.has_chronic_disease)].sum()
         assert r.customers == n and math.isclose(r.share_pct, 100 * n / group, rel_tol=1e-9)
     assert np.allclose(got.groupby(["band", "has_chronic_disease"]).share_pct.sum(), 100.0)
+
+
+def test_snapped_score_gap(spark, sf01, clean_pdf):
+    terms = read_table(spark, sf01, "risk_model_terms").toPandas()
+    got = scoring_jobs.snapped_score_gap(spark, sf01).toPandas().set_index("widget")
+    base = _score(clean_pdf, terms)
+    income = clean_pdf["annual_income"].median()
+    snaps = {
+        "age": lambda d: np.clip(np.rint(d.age.astype(float)), d.age.min(), d.age.max()),
+        "annual_income": lambda d: np.clip(np.rint(d.annual_income.fillna(income) / 100) * 100, 0, 12000),
+        "health_score": lambda d: np.clip(np.rint(d.health_score), 0, 100),
+        "past_claims_amount": lambda d: np.clip(np.rint(d.past_claims_amount / 10) * 10, 0, 2000),
+        "bmi": lambda d: np.clip(np.rint(d.bmi / 0.5) * 0.5, 10, 50),
+    }
+    for widget, fn in snaps.items():
+        edited = clean_pdf.copy()
+        edited[widget] = fn(clean_pdf)
+        gap = np.abs(_score(edited, terms) - base)
+        row = got.loc[widget]
+        assert row["customers_changed"] == int((gap > 1e-9).sum()), widget
+        assert math.isclose(row["mean_abs_change"], gap.mean(), rel_tol=1e-6, abs_tol=1e-12), widget
+        assert math.isclose(row["max_abs_change"], gap.max(), rel_tol=1e-6, abs_tol=1e-12), widget
