@@ -139,7 +139,7 @@ def plan_mix(rows: DataFrame, block: int = 128, shards: int = 64, seed: int = 17
     taken = (
         drawn.select("source_no", "blocks", F.col("first").alias("from"), (F.col("first") + F.col("n")).alias("to"))
         .select("*", F.explode(F.expr(f"sequence(from, to - 1, {STRETCH}L)")).alias("at"))
-        .repartition("source_no", "at")
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "source_no", "at")
         .select("source_no", "blocks", F.explode(F.expr(f"sequence(at, least(at + {STRETCH}, to) - 1)")).alias("slot"))
         .select("source_no", _block_of("slot", "blocks", F.lit(seed) + F.col("source_no")).alias("block"))
         .groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"))
@@ -151,7 +151,7 @@ def plan_mix(rows: DataFrame, block: int = 128, shards: int = 64, seed: int = 17
     parts = (
         _positions(numbered)
         .withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((end - 1) / block))))
-        .join(taken, ["source_no", "block"])
+        .join(taken.hint("merge"), ["source_no", "block"])
         .select("row", (F.greatest(low, "start") - F.col("start")).alias("part_start"),
                 (F.least(high, end) - F.greatest(low, "start")).alias("part_words"), "times")
     )
@@ -203,7 +203,7 @@ def mix_documents(docs: DataFrame, **options: int) -> DataFrame:
     columns = [changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns]
     return (
         docs.select(F.struct("*").alias("doc"), key.alias("row"))
-        .join(plan, "row")
+        .join(plan.hint("merge"), "row")
         .select("doc", F.explode(_taken_texts(F.col("doc.text"), word_count("doc.text"), "parts")).alias("mixed"))
         .select(*columns)
     )
@@ -218,7 +218,7 @@ def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
     taken = parts.groupBy("row").agg(F.sum(F.col("part_words") * F.col("times")).alias("taken"))
     sources = sources.withColumnRenamed("source", "name")
     return (
-        rows.join(taken, "row", "left")
+        rows.join(taken.hint("merge"), "row", "left")
         .join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
     )
