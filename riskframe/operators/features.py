@@ -16,8 +16,6 @@ from riskframe.columns import CATEGORICAL, KEY, NUMERIC_FEATURES
 from riskframe.functions.expressions import valid
 from riskframe.operators.ranking import exact_quantiles
 
-MAX_LEVELS = 1_000
-
 
 def category_levels(df: DataFrame, column: str = CATEGORICAL) -> DataFrame:
     """Distinct non-null values numbered from 1 in ascending byte order."""
@@ -28,9 +26,7 @@ def category_levels(df: DataFrame, column: str = CATEGORICAL) -> DataFrame:
 
 def level_list(df: DataFrame, column: str = CATEGORICAL) -> list[str]:
     """The sorted levels as a Python list (bounded: a category, not a key)."""
-    rows = df.where(F.col(column).isNotNull()).select(column).distinct().orderBy(column).limit(MAX_LEVELS + 1).collect()
-    if len(rows) > MAX_LEVELS:
-        raise ValueError(f"{column} has more than {MAX_LEVELS} levels")
+    rows = df.where(F.col(column).isNotNull()).select(column).distinct().orderBy(column).collect()
     return [r[0] for r in rows]
 
 

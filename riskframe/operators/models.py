@@ -71,21 +71,18 @@ def logistic_estimator(n_rows: int, c: float = 1.0, max_iter: int = 1000) -> Log
     )
 
 
-def forest_estimator(trees: int = 300, max_depth: int = 8, seed: int = DEFAULT_SEED,
-                     bins: int = 32) -> RandomForestClassifier:
+def forest_estimator(trees: int = 300, max_depth: int = 10, seed: int = DEFAULT_SEED,
+                     bins: int = 64) -> RandomForestClassifier:
     """Bagged Gini trees with square-root feature sampling.
 
     Depth is bounded (MLlib grows a forest level by level over the whole
-    data, so each extra level costs a pass over the data); 8 levels lose
-    almost nothing in held-out AUROC on this kind of data and halve the time
-    of 10.
+    data, so each extra level costs a pass over the data).
     """
     return RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=trees, maxDepth=max_depth, impurity="gini",
         featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0, seed=seed, maxBins=bins,
-        # bound the split statistics each task aggregates per pass; deeper
-        # forests take more passes instead of more memory
-        maxMemoryInMB=64,
+        # split statistics a task aggregates per pass: more memory, fewer passes
+        maxMemoryInMB=256,
     )
 
 

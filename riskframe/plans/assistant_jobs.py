@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import reports
 from riskframe.plans.inputs import load_clean, load_model, load_scored, questions
+from riskframe.session import new_output_path
 from riskframe.sources.tables import read_table
 
 
@@ -40,14 +41,17 @@ def grounded_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_assistant_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The generated reply where usable, otherwise a notice and the computed facts."""
-    responses = read_table(spark, data_dir, "assistant_responses")
-    return reports.answer_questions(questions(spark, data_dir), responses, _facts(spark, data_dir))
+    """Write and return the answers table: the generated reply where usable, otherwise a notice and the computed facts."""
+    path = new_output_path(spark, "answers")
+    write_answers(spark, data_dir, path)
+    return spark.read.parquet(path)
 
 
 def write_answers(spark: SparkSession, data_dir: str, path: str) -> None:
     """Write the answers table for every question, null and empty ones included."""
-    answer_assistant_questions(spark, data_dir).write.mode("overwrite").parquet(path)
+    responses = read_table(spark, data_dir, "assistant_responses")
+    answers = reports.answer_questions(questions(spark, data_dir), responses, _facts(spark, data_dir))
+    answers.write.mode("overwrite").parquet(path)
 
 
 def question_prompts(spark: SparkSession, data_dir: str) -> DataFrame:

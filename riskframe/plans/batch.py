@@ -21,7 +21,10 @@ from riskframe.operators.portfolio import clean_portfolio, portfolio, stratified
 from riskframe.session import work_dir
 from riskframe.sources.bundle import load_bundle, save_bundle
 from riskframe.sources.summary import SUMMARY_SCHEMA, read_summary, write_summary
-from riskframe.sources.tables import read_table
+from riskframe.sources.tables import read_if_exists, read_table
+
+
+LATEST = "run_dir string, fingerprint string"
 
 
 def _runs_folder(spark: SparkSession, data_dir: str) -> str:
@@ -111,19 +114,29 @@ def run_batch(spark: SparkSession, data_dir: str, cost_fn: float = 10.0, cost_fp
         "cost_optimal_threshold": optimal, "cost_ratio_fn_fp": f"{cost_fn:g}:{cost_fp:g}",
     }
     write_summary(spark.createDataFrame([summary], SUMMARY_SCHEMA), f"{run_dir}/summary")
-    spark.createDataFrame([(run_dir,)], "run_dir string").coalesce(1).write.mode("overwrite").json(f"{folder}/latest")
+    spark.createDataFrame([(run_dir, fingerprint(spark, data_dir))], LATEST).coalesce(1).write.mode("overwrite").json(f"{folder}/latest")
     for df in (stored, clean):
         df.unpersist()
     return run_dir
 
 
+def fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Row count and summed row hash of the policyholders, which tell whether a saved run fits them."""
+    rows = read_table(spark, data_dir, "policyholders")
+    n, total = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    return f"{n}-{total}"
+
+
+def saved_run(spark: SparkSession, data_dir: str) -> str | None:
+    """The folder of the latest batch run over the data as they are now, or None."""
+    latest = read_if_exists(spark, f"{_runs_folder(spark, data_dir)}/latest", LATEST, "json")
+    row = latest.first() if latest is not None else None
+    return row["run_dir"] if row and row["fingerprint"] == fingerprint(spark, data_dir) else None
+
+
 def latest_run(spark: SparkSession, data_dir: str) -> str:
-    """The folder of the data folder's latest batch run, running one if there is none."""
-    folder = _runs_folder(spark, data_dir)
-    try:
-        return spark.read.schema("run_dir string").json(f"{folder}/latest").first()["run_dir"]
-    except Exception:
-        return run_batch(spark, data_dir)
+    """The folder of the latest batch run over these data, running one if there is none."""
+    return saved_run(spark, data_dir) or run_batch(spark, data_dir)
 
 
 def batch_risk_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,10 +151,8 @@ def write_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the latest run's summary; a missing document gives an empty result."""
-    folder = _runs_folder(spark, data_dir)
-    try:
-        run_dir = spark.read.schema("run_dir string").json(f"{folder}/latest").first()["run_dir"]
-    except Exception:
+    run_dir = saved_run(spark, data_dir)
+    if run_dir is None:
         return spark.createDataFrame([], SUMMARY_SCHEMA)
     return read_summary(spark, f"{run_dir}/summary")
 

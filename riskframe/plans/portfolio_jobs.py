@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 
 from riskframe.columns import AGE_CAP, CATEGORICAL, KEY, LABEL, PORTFOLIO_COLUMNS
 from riskframe.operators import segments
-from riskframe.operators.portfolio import age_band
+from riskframe.operators.portfolio import age_band, write_clean_portfolio
 from riskframe.plans.inputs import cohort_filters, load_clean, load_portfolio, load_scored, policyholders
+from riskframe.session import new_output_path
 
 
 def clean_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per customer with sentinel ages capped at 100."""
-    return load_clean(spark, data_dir)
+    """Write and return the cleaned portfolio: one row per customer, sentinel ages capped at 100.
+
+    The number of capped ages is written beside it, as the one-row table ``<path>-capped``.
+    """
+    path = new_output_path(spark, "clean-portfolio")
+    capped = write_clean_portfolio(policyholders(spark, data_dir), path)
+    spark.createDataFrame([(capped,)], "capped bigint").coalesce(1).write.parquet(f"{path}-capped")
+    return spark.read.parquet(path)
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from riskframe.operators.joins import skew_safe_join
 from riskframe.operators.portfolio import lookup_customers, sample_customers as draw, snap_profiles as snap
 from riskframe.operators.portfolio import stratified_split as split
 from riskframe.plans.inputs import distinct_requests, load_clean, load_model, load_portfolio, load_scored, policyholders
+from riskframe.session import new_output_path
 from riskframe.sources.tables import read_table, require_small
 from riskframe.streaming.requests import narratives
 
@@ -18,13 +19,16 @@ MAX_SCENARIOS = 10_000
 
 
 def score_portfolio(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """High-risk probability, flag and verdict of every customer."""
-    return linear.score_portfolio(load_portfolio(spark, data_dir), load_model(spark, data_dir), threshold)
+    """Write and return the scored portfolio: high-risk probability, flag and verdict of every customer."""
+    path = new_output_path(spark, "scored-portfolio")
+    write_scored_portfolio(spark, data_dir, path, threshold)
+    return spark.read.parquet(path)
 
 
 def write_scored_portfolio(spark: SparkSession, data_dir: str, path: str, threshold: float = 0.5) -> None:
     """Write the scored portfolio table; scoring reads only the saved model terms."""
-    score_portfolio(spark, data_dir, threshold).write.mode("overwrite").parquet(path)
+    scored = linear.score_portfolio(load_portfolio(spark, data_dir), load_model(spark, data_dir), threshold)
+    scored.write.mode("overwrite").parquet(path)
 
 
 def contributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +162,7 @@ def decision_prompts(spark: SparkSession, data_dir: str, threshold: float = 0.5)
     from riskframe.operators.reports import decision_prompts as prompts
 
     model = load_model(spark, data_dir)
-    return prompts(load_portfolio(spark, data_dir), model, threshold)
+    return prompts(load_clean(spark, data_dir), model, threshold)
 
 
 

@@ -6,10 +6,11 @@ line), so any number of files is parsed in parallel with no Python per line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.columns import KEY, PORTFOLIO_COLUMNS
+from riskframe.sources.tables import read_if_exists
 
 INTEGER = r"^[+-]?[0-9]+$"
 DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -90,16 +91,19 @@ def quarantine(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("kind") == "invalid").select("file_name", "line_no", "line_id", "reason", "line")
 
 
-def latest_valid(parsed: DataFrame) -> DataFrame:
+def _latest(rows: DataFrame) -> DataFrame:
+    latest = Window.partitionBy(KEY).orderBy(F.desc("loaded_at"), F.desc("line_id"))
+    return rows.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") <= 1)
+
+
+def latest_valid(parsed: DataFrame, *keep: str) -> DataFrame:
     """One row per customer among valid lines: latest load, then highest line id.
 
     A first-row filter over a window per customer is planned with a partial
     group limit: every task keeps one row per customer before the shuffle,
     so repeated loads of the same customer never gather in one task.
     """
-    rows = parsed.where(F.col("kind") == "valid")
-    latest = Window.partitionBy(KEY).orderBy(F.desc("loaded_at"), F.desc("line_id"))
-    return rows.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") <= 1).select(*PORTFOLIO_COLUMNS)
+    return _latest(parsed.where(F.col("kind") == "valid")).select(*PORTFOLIO_COLUMNS, *keep)
 
 
 def ingest(lines: DataFrame) -> DataFrame:
@@ -107,31 +111,45 @@ def ingest(lines: DataFrame) -> DataFrame:
     return latest_valid(parse_lines(lines))
 
 
-def append_to_table(lines: DataFrame, table: str, quarantine_table: str) -> int:
-    """Append newly loaded rows to a portfolio table; return the number appended.
+BAD_LINE = ("file_name", "line_no", "line")
+
+
+def stored_portfolio(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest version of a portfolio table written by ``load_into_table``, or None."""
+    versions = read_if_exists(spark, table)
+    if versions is None:
+        return None
+    newest = versions.agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{table}/version={newest}").withColumn("version", F.lit(newest))
+
+
+def load_into_table(lines: DataFrame, table: str, quarantine_table: str) -> int:
+    """Merge export lines into a portfolio table; return the number of customers added or changed.
 
-    Rows identical to ones already stored are skipped, so loading the same
-    file again adds nothing; bad lines go to ``quarantine_table``.
+    The table keeps one row per customer, that of the latest load. A merge writes a new version
+    beside the old one, so readers never see half of it; a load that changes nothing writes none.
+    Bad lines are appended to ``quarantine_table``, each once however often its file is loaded.
     """
     spark = lines.sparkSession
     parsed = parse_lines(lines).persist()
     try:
-        fresh = latest_valid(parsed)
-        try:
-            stored = spark.read.parquet(table)
-        except Exception:
-            stored = None
+        bad = quarantine(parsed).dropDuplicates(BAD_LINE)
+        known = read_if_exists(spark, quarantine_table)
+        if known is not None:
+            bad = bad.join(known.select(*BAD_LINE), list(BAD_LINE), "left_anti").select(*known.columns)
+        bad.write.mode("append").parquet(quarantine_table)
+
+        fresh = latest_valid(parsed, "loaded_at", "line_id")
+        stored, version = stored_portfolio(spark, table), 0
+        merged, changed = fresh, fresh
         if stored is not None:
-            same = [fresh[c].eqNullSafe(stored[c]) for c in PORTFOLIO_COLUMNS]
-            cond = same[0]
-            for s in same[1:]:
-                cond = cond & s
-            fresh = fresh.join(stored, cond, "left_anti")
-        fresh = fresh.persist()
-        n = fresh.count()
-        fresh.write.mode("append").parquet(table)
-        quarantine(parsed).write.mode("append").parquet(quarantine_table)
-        fresh.unpersist()
+            version = stored.first()["version"] + 1
+            stored = stored.drop("version")
+            merged = _latest(stored.unionByName(fresh)).select(*fresh.columns)
+            changed = merged.select(*PORTFOLIO_COLUMNS).exceptAll(stored.select(*PORTFOLIO_COLUMNS))
+        n = changed.count()
+        if n:
+            merged.write.parquet(f"{table}/version={version}")
         return n
     finally:
         parsed.unpersist()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: str | None = None, kind: str = "parquet") -> DataFrame | None:
+    """The table at ``path``, or None where nothing was written yet; other read errors are raised."""
+    try:
+        reader = spark.read.format(kind)
+        return (reader.schema(schema) if schema else reader).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def require_small(df: DataFrame, max_rows: int, what: str) -> DataFrame:
     """Check that a parameter table has at most ``max_rows`` rows.
 

@@ -168,8 +168,8 @@ def test_dataset_rows_agree_with_dataset_sizes(spark, sf01, clean_pdf):
     top = rows[rows.dataset == "top_customers"].groupby("question_id")["value"].apply(list)
     assert all(v == sorted(v, reverse=True) for v in top)
     report = assistant_jobs.customer_report(spark, sf01, 3).toPandas()
-    assert list(report.columns) == ["Customer ID", "Age", "Health", "Chronic", "Policy", "Model risk %"]
-    assert len(report) == 3 and set(report["Chronic"]) <= {"Yes", "No"}
+    assert list(report.columns) == ["customer", "age_years", "health_points", "chronic_flag", "tier", "score_pct"]
+    assert len(report) == 3 and set(report["chronic_flag"]) <= {"Yes", "No"}
 
 
 def test_read_portfolio_csv(spark, tmp_path):

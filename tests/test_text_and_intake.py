@@ -8,6 +8,7 @@ import shutil
 import datetime as dt
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators import reports
@@ -94,9 +95,42 @@ def test_intake_append_is_idempotent(spark, tmp_path):
     rows = [(i, f, n, line, day) for i, (f, n, line) in enumerate(LINES[:3])]
     lines = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no int, line string, loaded_at timestamp")
     table, bad = str(tmp_path / "portfolio"), str(tmp_path / "quarantine")
-    assert intake.append_to_table(lines, table, bad) == 2
-    assert intake.append_to_table(lines, table, bad) == 0
-    assert spark.read.parquet(table).count() == 2
+    assert intake.load_into_table(lines, table, bad) == 2
+    assert intake.load_into_table(lines, table, bad) == 0
+    assert intake.stored_portfolio(spark, table).count() == 2
+
+
+def test_intake_keeps_the_latest_row_of_a_customer_and_each_bad_line_once(spark, tmp_path):
+    schema = "line_id bigint, file_name string, line_no int, line string, loaded_at timestamp"
+    day = lambda d: dt.datetime(2026, 3, d, tzinfo=dt.timezone.utc)
+    table, bad = str(tmp_path / "portfolio"), str(tmp_path / "quarantine")
+    first = [(1, "a.csv", 1, "7,40,100,50,0,0,25,Basic,0", day(1)), (2, "a.csv", 2, "broken", day(1))]
+    again = [(3, "b.csv", 1, "7,41,100,50,0,0,25,Basic,0", day(2)), (4, "a.csv", 2, "broken", day(2))]
+    older = [(5, "c.csv", 1, "7,39,100,50,0,0,25,Basic,0", day(1))]
+    loaded = [intake.load_into_table(spark.createDataFrame(rows, schema), table, bad) for rows in (first, again, older)]
+    assert loaded[:2] == [1, 1] and loaded[2] == 0
+    assert [r["age"] for r in intake.stored_portfolio(spark, table).collect()] == [41]
+    assert spark.read.parquet(bad).count() == 1
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_request_stream_reads_a_folder_of_parts_in_any_order(spark, sf001, tmp_path, newest_first):
+    from riskframe.streaming.requests import score_request_stream
+
+    src = tmp_path / "data"
+    (src / "score_requests.parquet").mkdir(parents=True)
+    for name in ("policyholders", "risk_model_terms"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), src / f"{name}.parquet")
+    requests = pq.read_table(os.path.join(sf001, "score_requests.parquet"))
+    step = -(-requests.num_rows // 4)
+    for i in range(4):
+        part = src / "score_requests.parquet" / f"part-{i}.parquet"
+        pq.write_table(requests.slice(i * step, step), part)
+        age = i if newest_first else 4 - i
+        os.utime(part, (1_700_000_000 - 1000 * age,) * 2)
+    scored = score_request_stream(spark, str(src), str(tmp_path / "scored"), max_files_per_trigger=1)
+    ids = [r["request_id"] for r in scored.select("request_id").collect()]
+    assert len(ids) == len(set(ids)) and set(ids) == set(requests.column("request_id").to_pylist())
 
 
 def test_request_stream_resumes_without_loss_or_repeats(spark, sf001, tmp_path):
