@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.components import Forest, connected_components
-from riskframe.llm.tables import checkpointed, read_table
+from riskframe.llm.tables import checkpointed, read_table, slices
 
 HASHES, BAND, BITS = 128, 4, 4
 #: The estimate's error stays below this, but for one link in a hundred thousand.
@@ -85,31 +85,27 @@ def estimated(one: np.ndarray, others: np.ndarray) -> np.ndarray:
 def _sketches(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salt = np.arange(HASHES // BAND, dtype=np.uint64)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                sets = shingle_sets(part["text"].to_pylist(), words)
-                keys, bands = [], []
-                for s in sets:
-                    keys.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
-                    band = salt
-                    for column in (minima(s).reshape(-1, BAND).T if len(s) else ()):
-                        band = _mixed(band * np.uint64(0x9E3779B97F4A7C15) + column)
-                    bands.append(band.view(np.int64) if len(s) else None)
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary()),
-                     pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "key", "bands"])
+        for part in slices(batches):
+            sets = shingle_sets(part["text"].to_pylist(), words)
+            keys, bands = [], []
+            for s in sets:
+                keys.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
+                band = salt
+                for column in (minima(s).reshape(-1, BAND).T if len(s) else ()):
+                    band = _mixed(band * np.uint64(0x9E3779B97F4A7C15) + column)
+                bands.append(band.view(np.int64) if len(s) else None)
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary()),
+                 pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "key", "bands"])
     return run
 
 
 def _sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                sets = [s.tobytes() for s in shingle_sets(part["text"].to_pylist(), words)]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["cluster"], pa.array(sets, pa.binary())],
-                                                 ["node", "cluster", "shingles"])
+        for part in slices(batches):
+            sets = [s.tobytes() for s in shingle_sets(part["text"].to_pylist(), words)]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["cluster"], pa.array(sets, pa.binary())],
+                                             ["node", "cluster", "shingles"])
     return run
 
 

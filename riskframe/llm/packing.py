@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.tables import checkpointed, read_table
+from riskframe.llm.tables import checkpointed, read_table, slices
 
 WINDOW = 2048
 #: A source sends at least so many tokens at once, unless its document or the window ends.
@@ -30,7 +30,7 @@ LEAST_PIECE = 256
 #: Tokens packed by one task; bounds its memory.
 BUCKET_TOKENS = 1 << 22
 #: Words whose ids a Python worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 
 @functools.lru_cache(maxsize=2)
@@ -64,13 +64,11 @@ def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> DataFram
     """``doc_id, queue, ids, n``: packed ids and their number; ``queue`` tells sources apart, null included."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                ids, kind = encode(part["text"].to_pylist(), tokenizer_path, end_id)
-                counts = pa.array([len(x) // kind.itemsize for x in ids], pa.int64())
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["queue"], pa.array(ids, pa.binary()), counts],
-                                                 ["doc_id", "queue", "ids", "n"])
+        for part in slices(batches):
+            ids, kind = encode(part["text"].to_pylist(), tokenizer_path, end_id)
+            counts = pa.array([len(x) // kind.itemsize for x in ids], pa.int64())
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["queue"], pa.array(ids, pa.binary()), counts],
+                                             ["doc_id", "queue", "ids", "n"])
 
     queue = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
     return docs.select(F.col("doc_id").cast("long"), queue.alias("queue"), "text").mapInArrow(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframe.llm.tables import read_table
+from riskframe.llm.tables import read_table, slices
 
 TRAINING_ROWS = 8192
 FEATURES = 512
@@ -102,7 +102,7 @@ def fit_scorer(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 12
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         found = [vote(*measure((t or "").encode())) for t in batch["text"].to_pylist()]
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["votes"])
 
@@ -116,7 +116,7 @@ def train_scorer(docs: DataFrame, rows: int = TRAINING_ROWS) -> np.ndarray:
     chosen = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             x, y = [], []
             for text in batch["text"].to_pylist():
                 data = (text or "").encode()
@@ -136,7 +136,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """``docs`` in the column ``doc``, with ``score`` from 0 (bad) to 1 (good)."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             values = []
             for text in batch["doc"].field("text").to_pylist():
                 data = (text or "").encode()

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.tables import read_table
+from riskframe.llm.tables import read_table, slices
 
 TRAINING_ROWS = 20_000
 TOXIC_FROM = 0.7
@@ -114,7 +114,7 @@ def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per task: in how many toxic and clean texts of each half an entry occurs."""
     counts: Counter = Counter()
-    for batch in batches:
+    for batch in slices(batches):
         for text, toxic, half in zip(*(batch[c].to_pylist() for c in ("text", "toxic", "half")), strict=True):
             counts.update((e, toxic, half) for e in entries(fold(text)))
     rows = list(zip(*counts, strict=True)) if counts else [[], [], []]
@@ -146,7 +146,7 @@ def train(examples: DataFrame) -> Model:
         other = (lexicon(1), lexicon(0))
 
         def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in slices(batches):
                 x = [density(t, other[h]) for t, h in zip(batch["text"].to_pylist(), batch["half"].to_pylist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.float64()), batch["toxic"].cast(pa.float64())], ["x", "y"])
 
@@ -162,7 +162,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     lexicon, slope, offset = model
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             values = [1 / (1 + math.exp(-min(max(slope * math.log1p(density(t, lexicon)) + offset, -30), 30)))
                       for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(values, pa.float64())], ["doc_id", "score"])
