@@ -13,10 +13,12 @@ import pytest
 
 from riskframe.session import build_session
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
+DATA_ROOT = os.environ.get("TEST_DATA_DIR")
 
 
 def data_dir(scale: str) -> str:
+    if DATA_ROOT is None:
+        pytest.skip("TEST_DATA_DIR does not name the folder of test tables")
     return os.path.join(DATA_ROOT, scale)
 
 
