@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframe.llm.tables import checkpointed, read_table
+from riskframe.llm.tables import checkpointed, local_table, read_table
 
 WEIGHTS = (5.0, 2.0, 1.0)
 #: Slots of one task's stretch of the mix.
@@ -129,13 +129,12 @@ def plan_mix(rows: DataFrame, block: int = 128, shards: int = 64, seed: int = 17
     sums.sort(key=lambda r: (r.source is None, r.source or ""))
     sizes = [r["size"] for r in sums]
     targets = source_targets(sizes)
-    sources = spark.createDataFrame(
-        [(r["source"], i, sizes[i], targets[i]) for i, r in enumerate(sums)],
-        "source string, source_no int, source_size long, target double")
+    sources = local_table(spark, "source string, source_no int, source_size long, target double",
+                          [(r["source"], i, sizes[i], targets[i]) for i, r in enumerate(sums)])
     blocks = [-(-size // block) for size in sizes]
     slots = [round(t * n / size) if size else 0 for t, n, size in zip(targets, blocks, sizes, strict=True)]
     draws = [(*d, blocks[d[1]]) for d in shard_draws(slots, shards, seed)]
-    drawn = spark.createDataFrame(draws, "shard int, source_no int, first long, n long, blocks long")
+    drawn = local_table(spark, "shard int, source_no int, first long, n long, blocks long", draws)
     taken = (
         drawn.select("source_no", "blocks", F.col("first").alias("from"), (F.col("first") + F.col("n")).alias("to"))
         .select("*", F.explode(F.expr(f"sequence(from, to - 1, {STRETCH}L)")).alias("at"))
@@ -159,13 +158,14 @@ def plan_mix(rows: DataFrame, block: int = 128, shards: int = 64, seed: int = 17
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
-def _taken_texts(texts: pd.Series, sizes: pd.Series, parts: pd.Series) -> pd.Series:
+def _taken_texts(texts: pd.Series, parts: pd.Series) -> pd.Series:
     """Per use of the document, its taken words with the white space between them."""
-    return pd.Series([taken_texts(t, n, [(p["part_start"], p["part_words"], p["times"]) for p in own])
-                      for t, n, own in zip(texts, sizes, parts, strict=True)])
+    return pd.Series([taken_texts(t, [(p["part_start"], p["part_words"], p["times"]) for p in own])
+                      for t, own in zip(texts, parts, strict=True)])
 
 
-def taken_texts(text: str, words: int, parts: list[tuple[int, int, int]]) -> list[str]:
+def taken_texts(text: str, parts: list[tuple[int, int, int]]) -> list[str]:
+    words = len(text.encode().split())
     ends: list[int] = []
     copies = []
     for use in range(1, max(times for *_, times in parts) + 1):
@@ -204,7 +204,7 @@ def mix_documents(docs: DataFrame, **options: int) -> DataFrame:
     return (
         docs.select(F.struct("*").alias("doc"), key.alias("row"))
         .join(plan.hint("merge"), "row")
-        .select("doc", F.explode(_taken_texts(F.col("doc.text"), word_count("doc.text"), "parts")).alias("mixed"))
+        .select("doc", F.explode(_taken_texts(F.col("doc.text"), "parts")).alias("mixed"))
         .select(*columns)
     )
 

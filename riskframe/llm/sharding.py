@@ -18,7 +18,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.tables import checkpointed, read_table
+from riskframe.llm.tables import checkpointed, local_table, read_table
 from riskframe.session import new_output_path
 
 SLOTS = 8192
@@ -60,7 +60,7 @@ def rebalanced(current: dict[int, int], slot_bytes: dict[int, int], shards: int)
 def save_map(spark: SparkSession, path: str, version: int, shard_of: dict[int, int]) -> None:
     """Store one version of the map under ``path``; earlier versions stay."""
     rows = [(slot, shard) for slot, shard in sorted(shard_of.items())]
-    spark.createDataFrame(rows, "virtual_slot int, shard int").coalesce(1).write.parquet(f"{path}/version={version}")
+    local_table(spark, "virtual_slot int, shard int", rows).coalesce(1).write.parquet(f"{path}/version={version}")
 
 
 def load_map(spark: SparkSession, path: str, version: int) -> dict[int, int]:
@@ -90,7 +90,7 @@ def shard_documents(docs: DataFrame, shards: int, map_path: str) -> DataFrame:
         shard = shard_of[r.virtual_slot]
         places.append((r.virtual_slot, shard, before[shard]))
         before[shard] += r.n
-    placed = spark.createDataFrame(places, "virtual_slot int, shard int, first long")
+    placed = local_table(spark, "virtual_slot int, shard int, first long", places)
     order = Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32", "size")
     return (
         records.withColumn("n", F.row_number().over(order))

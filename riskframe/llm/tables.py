@@ -6,6 +6,8 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from riskframe.session import work_dir
 
@@ -14,6 +16,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def local_table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    """A small table of the driver's, sent as Arrow data: executors start no Python worker to read it."""
+    types = to_arrow_schema(StructType.fromDDL(schema))
+    columns = list(zip(*rows, strict=True)) or [()] * len(types)
+    return spark.createDataFrame(pa.table([pa.array(c, f.type) for c, f in zip(columns, types, strict=True)], schema=types))
+
+
 def slices(batches: Iterable[pa.RecordBatch], rows: int = 200) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` a few at a time, so that a worker never holds thousands of texts as objects."""
     for batch in batches:
