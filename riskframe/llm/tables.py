@@ -23,11 +23,19 @@ def local_table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFram
     return spark.createDataFrame(pa.table([pa.array(c, f.type) for c, f in zip(columns, types, strict=True)], schema=types))
 
 
-def slices(batches: Iterable[pa.RecordBatch], rows: int = 200) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` a few at a time, so that a worker never holds thousands of texts as objects."""
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 200, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` a few at a time, so that a worker never holds thousands of texts as objects.
+
+    A slice has at most ``rows`` rows and, unless it is a single row, ``size`` bytes.
+    """
     for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
+        at = 0
+        while at < batch.num_rows:
+            part = batch.slice(at, rows)
+            while part.num_rows > 1 and part.nbytes > size:
+                part = part.slice(0, part.num_rows // 2)
+            yield part
+            at += part.num_rows
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
