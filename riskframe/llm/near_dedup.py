@@ -35,6 +35,8 @@ HASHES, BAND, BITS = 128, 4, 4
 #: The estimate's error stays below this, but for one link in a hundred thousand.
 MARGIN = 0.17
 BLOCK = 1024
+#: Members of small clusters that are compared in one unit, on average.
+TOGETHER = 256
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FIELDS = np.uint64(0x1111111111111111)
@@ -144,15 +146,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     clusters = checkpointed(connected_components(shared.distinct()).select("node", F.col("component").alias("cluster")))
 
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    units = clusters.count() // TOGETHER + 1
     sets = texts.join(clusters.withColumnRenamed("node", "doc_id"), "doc_id").mapInArrow(
         _sets(shingle_words), "node long, cluster long, shingles binary")
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    units = (
+    placed = (
         sets.join(blocks, "cluster").withColumn("own", own)
         .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
         .select("node", "shingles", "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "blocks")
         # small clusters travel together, pairs of blocks of a large one apart
-        .withColumn("unit", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(4096)))
+        .withColumn("unit", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(units)))
                     .otherwise(F.xxhash64("cluster", "i", "j")))
     )
 
@@ -163,7 +166,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         links = [pair for g in groups.values() for pair in block_links(list(g), list(g.values()), percent)]
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    links = units.groupBy("unit").applyInArrow(link, "a long, b long")
+    links = placed.groupBy("unit").applyInArrow(link, "a long, b long")
     linked = connected_components(links)
     named = checkpointed(nodes.select("key", "node").join(linked, "node", "left").select("key", F.coalesce("component", "node").alias("component")))
     return sketches.select("doc_id", "n_shingles", "key").join(named, "key", "left").select(
