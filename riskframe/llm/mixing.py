@@ -140,7 +140,8 @@ def plan_mix(rows: DataFrame, block: int = 128, shards: int = 64, seed: int = 17
         .select("*", F.explode(F.expr(f"sequence(from, to - 1, {STRETCH}L)")).alias("at"))
         .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "source_no", "at")
         .select("source_no", "blocks", F.explode(F.expr(f"sequence(at, least(at + {STRETCH}, to) - 1)")).alias("slot"))
-        .select("source_no", _block_of("slot", "blocks", F.lit(seed) + F.col("source_no")).alias("block"))
+        # never null: else the join's null filter would run the function a second time, in a worker of its own
+        .select("source_no", F.coalesce(_block_of("slot", "blocks", F.lit(seed) + F.col("source_no")), F.lit(-1)).alias("block"))
         .groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"))
     )
     numbered = rows.where("size > 0").join(F.broadcast(sources.select("source", "source_no")),
