@@ -6,10 +6,12 @@ another text or in the same one. Texts are judged as given, in UTF-8; matches ne
 1. Every window of ``LENGTH`` bytes is assigned to an anchor: the piece of ``PIECE`` bytes in it
    with the smallest hash. Equal windows have equal anchors, at the same place. Neighbouring
    windows with one anchor form a context; only contexts whose anchor occurs again go on.
-2. Contexts meet by anchor. They are cut into units counted from the anchor, and a suffix array
-   over the units finds the places that share all whole units of a window; the few bytes left
-   over at its ends are then compared.
-3. An anchor with very many contexts is dealt to several blocks. Its windows are then also
+2. Places with equal contexts are counted by anchor and hash of the context. All windows there
+   repeat, so these places are done without their bytes, however many texts share the context.
+3. Where an anchor has different contexts, one place of each is compared. Contexts are cut into
+   units counted from the anchor, and a suffix array over the units finds the places that share
+   all whole units of a window; the few bytes left over at its ends are then compared.
+4. An anchor with very many contexts is dealt to several blocks. Its windows are then also
    counted across blocks, by fingerprint, so no task holds all of them and none is missed.
 
 Equal texts are handled once. A null text counts as empty, and texts shorter than a window stay as
@@ -50,9 +52,9 @@ _BASE = 0x9E3779B97F4A7C15
 _POWERS = np.multiply.accumulate(np.full(STRETCH + LENGTH, _BASE, dtype=np.uint64))
 _INVERSES = np.multiply.accumulate(np.full(STRETCH + LENGTH, pow(_BASE, -1, 1 << 64), dtype=np.uint64))
 
-PLACE = "anchor long, start long, windows int, lead int"
+PLACE = "anchor long, content long, start long, windows int, lead int, text_key binary"
 CONTEXT = ("anchor long, block int, blocks int, text_key binary, start long, windows int, lead int, "
-           "context binary, again boolean")
+           "context binary")
 FOUND = "text_key binary, start long, stop long, print binary"
 CUT = "text_key binary, kept binary, n_removed long, n_spans long"
 
@@ -82,44 +84,35 @@ def anchors(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, n
 
 
 def find_places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The contexts of every text, without their bytes."""
+    """The contexts of every text, with a hash in place of their bytes."""
     for batch in slices(batches):
         for key, text in zip(batch["text_key"].to_pylist(), batch["text"]):
-            for hashes, start, windows, lead in anchors(text.as_py().encode()):
+            data = text.as_py().encode()
+            for hashes, start, windows, lead in anchors(data):
+                stops = (start + windows + LENGTH - 1).tolist()
+                content = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(start.tolist(), stops)]
                 yield pa.record_batch({
-                    "anchor": hashes, "start": start, "windows": windows.astype(np.int32), "lead": lead.astype(np.int32),
+                    "anchor": hashes, "content": np.array(content, np.uint64).view(np.int64), "start": start,
+                    "windows": windows.astype(np.int32), "lead": lead.astype(np.int32),
                     "text_key": pa.array([key], pa.binary()).take(pa.array(np.zeros(len(start), np.int32)))})
 
 
 def cut_contexts(batches: Iterable[pa.RecordBatch], block: int) -> Iterator[pa.RecordBatch]:
-    """The bytes of the listed contexts; one that a text repeats is sent once, marked ``again``."""
+    """The bytes of the listed contexts."""
     schema = pa.schema([("anchor", pa.int64()), ("block", pa.int32()), ("blocks", pa.int32()), ("text_key", pa.binary()),
-                        ("start", pa.int64()), ("windows", pa.int32()), ("lead", pa.int32()),
-                        ("context", pa.binary()), ("again", pa.bool_())])
+                        ("start", pa.int64()), ("windows", pa.int32()), ("lead", pa.int32()), ("context", pa.binary())])
     for batch in slices(batches, 50):
         for row in range(batch.num_rows):
             key, text = batch["text_key"][row].as_py(), batch["text"][row].as_py().encode()
-            own: dict[bytes, dict] = {}
-            repeats: list[dict] = []
-            for place in sorted(batch["places"][row].as_py(), key=lambda p: p["start"]):
-                start, windows = place["start"], place["windows"]
-                context = text[start:start + windows + LENGTH - 1]
-                if context in own:
-                    own[context]["again"] = True
-                    last = repeats[-1] if repeats else None
-                    if last and last["start"] + last["windows"] >= start:
-                        last["windows"] = start + windows - last["start"]
-                    else:
-                        repeats.append({"anchor": start, "block": 0, "blocks": 1, "text_key": key, "start": start,
-                                        "windows": windows, "lead": 0, "context": None, "again": True})
-                    continue
-                blocks = -(-place["n"] // block)
-                own[context] = {"anchor": place["anchor"], "block": xxhash.xxh32_intdigest(context) % blocks, "blocks": blocks,
-                                "text_key": key, "start": start, "windows": windows, "lead": place["lead"],
-                                "context": context, "again": False}
-            rows = [*own.values(), *repeats]
-            for at in range(0, len(rows), 5000):
-                yield pa.RecordBatch.from_pylist(rows[at:at + 5000], schema)
+            places = batch["places"][row].as_py()
+            for at in range(0, len(places), 5000):
+                rows = []
+                for place in places[at:at + 5000]:
+                    context = text[place["start"]:place["start"] + place["windows"] + LENGTH - 1]
+                    blocks = -(-place["n"] // block)
+                    rows.append({**place, "block": xxhash.xxh32_intdigest(context) % blocks, "blocks": blocks,
+                                 "text_key": key, "context": context})
+                yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def repeated_windows(contexts: list[bytes], leads: list[int]) -> np.ndarray:
@@ -182,28 +175,16 @@ def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _search(rows: list[dict]) -> Iterator[pa.RecordBatch]:
-    distinct: dict[bytes, list[dict]] = {}
-    found = []
+    again = repeated_windows([row["context"] for row in rows], [row["lead"] for row in rows])
+    found, base = [], 0
     for row in rows:
-        if row["context"] is None:
-            found.append((row["text_key"], row["start"], row["start"] + row["windows"] + LENGTH - 1, None))
-        else:
-            distinct.setdefault(row["context"], []).append(row)
-    contexts = list(distinct)
-    again = repeated_windows(contexts, [distinct[c][0]["lead"] for c in contexts])
-    base = 0
-    for context in contexts:
-        owners = distinct[context]
-        windows = owners[0]["windows"]
+        key, start, windows, context = row["text_key"], row["start"], row["windows"], row["context"]
         flags = again[base:base + windows]
         base += len(context)
-        if len(owners) > 1 or owners[0]["again"]:
-            flags = np.ones(windows, bool)
-        for first, stop in _runs(flags):
-            found += [(o["text_key"], o["start"] + first, o["start"] + stop + LENGTH - 1, None) for o in owners]
-        if owners[0]["blocks"] > 1:
-            found += [(None if flags[i] else owners[0]["text_key"], owners[0]["start"] + i, owners[0]["start"] + i + LENGTH,
-                       xxhash.xxh3_128_digest(context[i:i + LENGTH])) for i in range(windows)]
+        found += [(key, start + first, start + stop + LENGTH - 1, None) for first, stop in _runs(flags)]
+        if row["blocks"] > 1:
+            found += [(None if flags[i] else key, start + i, start + i + LENGTH, xxhash.xxh3_128_digest(context[i:i + LENGTH]))
+                      for i in range(windows)]
         if len(found) > 20000:
             yield _found(found)
             found = []
@@ -257,11 +238,21 @@ def repeated_spans(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     Texts that equal another one as a whole need not be listed here.
     """
     long = docs.where(F.octet_length("text") >= LENGTH).select(text_key(F.col("text")).alias("text_key"), "text")
-    places = checkpointed(long.mapInArrow(find_places, f"{PLACE}, text_key binary"))
+    places = checkpointed(long.mapInArrow(find_places, PLACE))
     place = F.xxhash64("text_key", "start")
-    common = places.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("low"), F.max(place).alias("high"))
+    least, most = F.min(place).alias("low"), F.max(place).alias("high")
+    common = checkpointed(
+        places.groupBy("anchor")
+        .agg(F.count(F.lit(1)).alias("n"), least, most, (F.min("content") < F.max("content")).alias("varied"))
+        .where("low < high").select("anchor", "n", "varied"))
+    met = checkpointed(places.join(common, "anchor"))
+    varied = met.where("varied")
+    contents = checkpointed(varied.groupBy("anchor", "content").agg(least, most))
+    equal = met.where("not varied").select("text_key", "start", "windows").unionByName(
+        varied.join(contents.where("low < high").select("anchor", "content"), ["anchor", "content"])
+        .select("text_key", "start", "windows"))
     listed = (
-        places.join(common.where("low < high").select("anchor", "n"), "anchor")
+        varied.withColumn("low", place).join(contents.select("low"), "low", "left_semi")
         .groupBy("text_key").agg(F.collect_set(F.struct("anchor", "n", "start", "windows", "lead")).alias("places"))
     )
     contexts = (
@@ -278,7 +269,10 @@ def repeated_spans(docs: DataFrame, block: int = BLOCK) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), F.collect_list(own).alias("own"))
         .where("n > 1").select(F.inline("own"))
     )
-    return found.where("print is null").select("text_key", "start", "stop").unionByName(across)
+    return (
+        found.where("print is null").select("text_key", "start", "stop").unionByName(across)
+        .unionByName(equal.select("text_key", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("stop")))
+    )
 
 
 def _distinct_texts(long: DataFrame) -> DataFrame:

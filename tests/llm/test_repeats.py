@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import uuid
 from collections import Counter
 
 import pytest
@@ -60,6 +61,25 @@ def test_repeated_passages(spark, block):
     assert [got[i] for i in range(len(texts))] == brute_force(texts)
 
 
+def test_no_search_holds_a_passage_once_per_text(spark, monkeypatch, tmp_path):
+    search = repeats.search_blocks
+
+    def counted(batches, size):
+        batches = list(batches)
+        blocks = Counter(key for b in batches for key in zip(b["anchor"].to_pylist(), b["block"].to_pylist()))
+        (tmp_path / uuid.uuid4().hex).write_text(str(max(blocks.values(), default=0)))
+        return search(batches, size)
+
+    monkeypatch.setattr(repeats, "search_blocks", counted)
+    rng = random.Random(8)
+    passage, *ends = ("".join(rng.choices("abcdefgh", k=n)) for n in (1500, *[250] * 401))
+    texts = [a + passage + b for a, b in zip(ends[:200], ends[200:])] + [passage[:800] + ends[-1]]
+    docs = spark.createDataFrame([(i, t, "clash", 1) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: tuple(r)[1:] for r in repeats.mark_repeats(docs, 20).collect()}
+    assert [got[i] for i in range(len(texts))] == brute_force(texts)
+    assert 0 < max(int(f.read_text()) for f in tmp_path.iterdir()) < 60
+
+
 def test_no_rows_and_null_ids(spark):
     assert repeats.mark_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
     docs = spark.createDataFrame([(None, "k" * 150 + "l" * 150, None, None)] * 2, SCHEMA)
