@@ -29,6 +29,8 @@ FEATURES = 512
 #: The heuristics' limits are wide: each calls at most this share of good documents bad. Without
 #: that bound a common kind of junk which only one of them sees would pass for good.
 FALSE_ALARMS = 0.001
+#: Words among which repeats are counted, so that the share does not grow with the text.
+STRETCH = 1000
 #: A document is kept from this score on.
 KEEP_FROM = 0.5
 
@@ -54,9 +56,10 @@ def measure(data: bytes) -> tuple[int, np.ndarray]:
     words = data.split()
     n = max(len(words), 1)
     same = sum(a == b for a, b in zip(words, words[1:]))
+    new = sum(len(set(words[at:at + STRETCH])) for at in range(0, len(words), STRETCH))
     return len(words), np.array([
         counts[_MARKUP].sum() / max(len(data), 1), upper / max(upper + lower, 1), same / n,
-        1 - len(set(words)) / n if len(words) < 2000 else same / n, counts[33] / n, words.count(b"|") / n, len(data) / n])
+        1 - new / n, counts[33] / n, words.count(b"|") / n, len(data) / n])
 
 
 def vote(words: int, measured: np.ndarray) -> str:

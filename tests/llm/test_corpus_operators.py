@@ -151,6 +151,15 @@ def test_quality_rejects_junk_and_keeps_prose(spark):
     assert set(range(150)) <= kept and not kept & set(range(150, 180))
 
 
+def test_looped_phrases_are_bad_at_every_length():
+    names = list(quality.HEURISTICS)
+    for n in (100, 1999, 2000, 2001, 50_000):
+        looped = " ".join(["buy", "this", "now"][i % 3] for i in range(n))
+        assert quality.vote(*quality.measure(looped.encode()))[names.index("repeated words")] == "b"
+    prose = words(random.Random(6), 5000)
+    assert quality.vote(*quality.measure(prose.encode()))[names.index("repeated words")] == "g"
+
+
 def test_lexicon_sees_through_disguise():
     lexicon = ((" idiot ", 4.0), (" clown ", 3.0))
     assert toxicity.density("You 1D10T!", lexicon) == toxicity.density("you іdiоt", lexicon) > 0
