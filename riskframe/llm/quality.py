@@ -13,6 +13,7 @@ bad votes and is scored like any other. An empty table gives an empty result.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -35,6 +36,8 @@ STRETCH = 1000
 KEEP_FROM = 0.5
 
 _MARKUP = np.isin(np.arange(256), list(b"#$%&*|<>{}\\^~=+_@"))
+#: Letters of scripts written without spaces: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
 _PAIRS = np.array([zlib.crc32(bytes([a, b])) % FEATURES for a in range(256) for b in range(256)])
 
 #: Name: good below, bad above, needed words. Between the two limits a heuristic abstains.
@@ -49,6 +52,15 @@ HEURISTICS = {
 }
 
 
+def word_length(data: bytes, counts: np.ndarray, words: int) -> float:
+    """Mean characters per word; between the limits, so no opinion, where a tenth of them is written without spaces."""
+    chars = len(data) - counts[128:192].sum()
+    if counts[224:].sum() > chars / 10:
+        if sum(map(len, _UNSPACED.findall(data.decode()))) > chars / 10:
+            return sum(HEURISTICS["mean word length"][:2]) / 2
+    return chars / words
+
+
 def measure(data: bytes) -> tuple[int, np.ndarray]:
     """The number of words, and what each heuristic looks at."""
     counts = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
@@ -59,7 +71,7 @@ def measure(data: bytes) -> tuple[int, np.ndarray]:
     new = sum(len(set(words[at:at + STRETCH])) for at in range(0, len(words), STRETCH))
     return len(words), np.array([
         counts[_MARKUP].sum() / max(len(data), 1), upper / max(upper + lower, 1), same / n,
-        1 - new / n, counts[33] / n, words.count(b"|") / n, len(data) / n])
+        1 - new / n, counts[33] / n, words.count(b"|") / n, word_length(data, counts, n)])
 
 
 def vote(words: int, measured: np.ndarray) -> str:

@@ -160,6 +160,13 @@ def test_looped_phrases_are_bad_at_every_length():
     assert quality.vote(*quality.measure(prose.encode()))[names.index("repeated words")] == "g"
 
 
+def test_word_length_counts_characters():
+    at = list(quality.HEURISTICS).index("mean word length")
+    votes = {text: quality.vote(*quality.measure((f"{text} " * 8).encode()))[at]
+             for text in ("नमस्ते दुनिया", "今天天气很好我们一起去公园散步吧。", "วันนี้อากาศดีมากเราไปเดินเล่นกัน", "plain words", "x" * 40, "é" * 40)}
+    assert list(votes.values()) == ["g", "-", "-", "g", "b", "b"]
+
+
 def test_lexicon_sees_through_disguise():
     lexicon = ((" idiot ", 4.0), (" clown ", 3.0))
     assert toxicity.density("You 1D10T!", lexicon) == toxicity.density("you іdiоt", lexicon) > 0
