@@ -128,7 +128,8 @@ def train_scorer(docs: DataFrame, rows: int = TRAINING_ROWS) -> np.ndarray:
     counts = {r["votes"]: r["count"] for r in patterns.collect()}  # at most three votes a heuristic
     is_good = reliabilities(counts) if counts else {}
     share = min(1.0, 1.2 * rows / max(sum(counts.values()), 1))
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))
+    order = F.xxhash64("doc_id", "text")
+    chosen = docs.where(F.pmod(order, F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))).select(order.alias("order"), "text")
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -138,9 +139,9 @@ def train_scorer(docs: DataFrame, rows: int = TRAINING_ROWS) -> np.ndarray:
                 words, measured = measure(data)
                 x.append(features(data, measured).astype("<f4").tobytes())
                 y.append(is_good.get(vote(words, measured), 0.5))
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()), pa.array(y, pa.float64())], ["x", "y"])
+            yield pa.RecordBatch.from_arrays([batch["order"], pa.array(x, pa.binary()), pa.array(y, pa.float64())], ["order", "x", "y"])
 
-    sample = chosen.select("text").mapInArrow(sampled, "x binary, y double").limit(rows).toArrow()
+    sample = chosen.mapInArrow(sampled, "order long, x binary, y double").orderBy("order").limit(rows).toArrow()
     if not sample.num_rows:
         return np.zeros(FEATURES + 1)
     x = np.frombuffer(b"".join(sample["x"].to_pylist()), "<f4").reshape(-1, FEATURES + 1).astype(float)

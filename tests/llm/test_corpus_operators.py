@@ -167,6 +167,13 @@ def test_word_length_counts_characters():
     assert list(votes.values()) == ["g", "-", "-", "g", "b", "b"]
 
 
+def test_scorer_does_not_depend_on_the_order_of_rows(spark):
+    rng = random.Random(9)
+    rows = [(i, words(rng, 30).upper() if i % 7 == 0 else words(rng, 30)) for i in range(400)]
+    first, second = (quality.train_scorer(spark.createDataFrame(r, "doc_id long, text string"), 100) for r in (rows, rows[::-1]))
+    assert np.array_equal(first, second)
+
+
 def test_lexicon_sees_through_disguise():
     lexicon = ((" idiot ", 4.0), (" clown ", 3.0))
     assert toxicity.density("You 1D10T!", lexicon) == toxicity.density("you іdiоt", lexicon) > 0
