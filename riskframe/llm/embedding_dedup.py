@@ -8,8 +8,9 @@ the others go on to the next coordinates and end with their full cosine in doubl
 
 Equal vectors are compared once for all their copies. A tile pair returns one row per vector,
 never its pairs. Null, empty or zero vectors and those with null or non-finite components
-link with nothing, nor do vectors of another length than the most common one. The axes are
-fitted on at most ``AXES_ROWS`` vectors; they change the speed, not the result.
+link with nothing. Vectors of each length are compared among themselves. The axes are fitted
+on at most ``AXES_ROWS`` vectors, for lengths that have enough of them there; they change the
+speed, not the result.
 """
 
 from __future__ import annotations
@@ -86,22 +87,31 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = vectors.where(finite & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull())
-    common = usable.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    width = common["width"] if common else 0
-    nodes = checkpointed(usable.where(F.size("embedding") == width).groupBy("embedding").agg(
-        F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")))
-    sample = [r.embedding for r in nodes.select("embedding").limit(AXES_ROWS).collect()]
-    if sample:
-        x = unit_rows(sample)
-        axes = np.linalg.eigh(x.T @ x)[1][:, ::-1]
-    tiles = -(-nodes.count() // TILE) or 1
+    nodes = checkpointed(usable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")))
+    counts = nodes.groupBy(F.size("embedding").alias("width")).count().collect()
+    tiles = {r["width"]: -(-r["count"] // TILE) for r in counts}
+    sample: dict[int, list[list[float]]] = {}
+    for r in nodes.select("embedding").limit(AXES_ROWS).collect():
+        sample.setdefault(len(r.embedding), []).append(r.embedding)
+    axes = {}
+    for width, own in sample.items():
+        if len(own) >= width:
+            x = unit_rows(own)
+            axes[width] = np.linalg.eigh(x.T @ x)[1][:, ::-1]
 
     def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                turned = unit_rows(batch["embedding"].to_pylist()) @ axes
-                yield pa.RecordBatch.from_arrays([batch["node"], batch["copies"], pa.array([r.tobytes() for r in turned], pa.binary())],
-                                                 ["node", "copies", "turned"])
+            vectors = batch["embedding"].to_pylist()
+            widths = np.array([len(v) for v in vectors], np.int32)
+            for width in np.unique(widths).tolist():
+                at = np.flatnonzero(widths == width)
+                turned = unit_rows([vectors[i] for i in at])
+                if width in axes:
+                    turned = turned @ axes[width]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["node"].take(pa.array(at)), batch["copies"].take(pa.array(at)), pa.array(widths[at]),
+                     pa.array(np.full(len(at), tiles[width], np.int32)), pa.array([r.tobytes() for r in turned], pa.binary())],
+                    ["node", "copies", "width", "tiles", "turned"])
 
     def compare(table: pa.Table) -> pa.Table:
         own, i, j = (table[c].to_numpy() for c in ("own", "i", "j"))
@@ -116,12 +126,12 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
         return pa.table({"a": node, "partners": partners, "b": node[root]})
 
     placed = (
-        nodes.mapInArrow(turn, "node long, copies long, turned binary")
-        .withColumn("own", F.pmod(F.xxhash64("node"), F.lit(tiles)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-        .select("node", "copies", "turned", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        nodes.mapInArrow(turn, "node long, copies long, width int, tiles int, turned binary")
+        .withColumn("own", F.pmod(F.xxhash64("node"), "tiles"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .select("node", "copies", "width", "turned", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
-    found = checkpointed(placed.groupBy("i", "j").applyInArrow(compare, "a long, partners long, b long").where("partners > 0"))
+    found = checkpointed(placed.groupBy("width", "i", "j").applyInArrow(compare, "a long, partners long, b long").where("partners > 0"))
     named = checkpointed(
         nodes.join(found.groupBy(F.col("a").alias("node")).agg(F.sum("partners").alias("partners")), "node", "left")
         .join(connected_components(found.select("a", "b")), "node", "left")

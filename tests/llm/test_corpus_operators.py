@@ -142,6 +142,14 @@ def test_similar_vectors_match_brute_force(spark):
     assert got[43].component_id == 3
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(i, [1.0, float(i), 0.0]) for i in range(5)] + [(10, [1.0, 2.0]), (11, [2.0, 4.0]), (12, [1.0, 2.0]), (13, [-1.0, 2.0]), (14, [1.0] * 9)]
+    got = {r.vec_id: (r.n_links, r.component_id)
+           for r in embedding_dedup.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert [got[i] for i in range(10, 15)] == [(2, 10), (2, 10), (2, 10), (0, 13), (0, 14)]
+    assert [got[i] for i in range(5)] == [(0, 0), (1, 1), (3, 1), (2, 1), (2, 1)]
+
+
 def test_quality_rejects_junk_and_keeps_prose(spark):
     rng = random.Random(4)
     prose = [words(rng, 60).capitalize() + "." for _ in range(150)]
