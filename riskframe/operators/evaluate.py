@@ -265,13 +265,16 @@ def average_precision(scored: DataFrame, label: str = LABEL, by: list[str] | Non
     return out.select(*by, F.when(F.col("P") > 0, F.col("ap")).alias("average_precision"))
 
 
-def roc_curve(scored: DataFrame, label: str = LABEL) -> DataFrame:
+def roc_curve(scored: DataFrame, label: str = LABEL, by: list[str] | None = None) -> DataFrame:
     """ROC points per distinct score, collinear interior points dropped, from (0, 0).
 
+    ``by`` names columns that tell several curves apart, such as the model.
+
     Point j is interior-collinear when the next score has the same numbers of
     positives and negatives as it does (zero second differences of fp and tp).
     """
-    steps = score_steps(scored, label, with_next=True)
+    by = by or []
+    steps = score_steps(scored, label, by, with_next=True)
     # the last point has no next score; interior points stay when the next
     # score's counts differ from theirs (non-zero second differences)
     marked = steps.withColumn(
@@ -279,14 +282,17 @@ def roc_curve(scored: DataFrame, label: str = LABEL) -> DataFrame:
         (F.col("j") == 1) | F.col("pos_next").isNull()
         | (F.col("pos_next") != F.col("pos")) | (F.col("neg_next") != F.col("neg")),
     ).where("keep")
-    numbered = running_totals(marked, F.col("score"), {"point": F.lit(1)}, descending=True)
+    numbered = running_totals(marked, F.col("score"), {"point": F.lit(1)}, by, descending=True)
     points = numbered.select(
+        *by,
         F.col("point").cast("int").alias("point"),
         F.col("score").alias("threshold"),
         F.when(F.col("N") > 0, F.col("fp") / F.col("N")).alias("fpr"),
         F.when(F.col("P") > 0, F.col("tp") / F.col("P")).alias("tpr"),
     )
     origin = scored.sparkSession.createDataFrame([(0, float("inf"), 0.0, 0.0)], "point int, threshold double, fpr double, tpr double")
+    if by:
+        origin = scored.select(*by).distinct().crossJoin(F.broadcast(origin))  # one row a curve
     return origin.unionByName(points)
 
 

@@ -22,6 +22,8 @@ from riskframe.operators import evaluate
 from riskframe.operators.features import FeaturePrep, fit_prep
 
 PREFIX = "x_"
+#: Levels of the forest's trees.
+FOREST_DEPTH = 10
 MODEL_ORDER = ("logistic", "random_forest", "gradient_boosting")
 
 
@@ -71,7 +73,7 @@ def logistic_estimator(n_rows: int, c: float = 1.0, max_iter: int = 1000) -> Log
     )
 
 
-def forest_estimator(trees: int = 300, max_depth: int = 10, seed: int = DEFAULT_SEED,
+def forest_estimator(trees: int = 300, max_depth: int = FOREST_DEPTH, seed: int = DEFAULT_SEED,
                      bins: int = 64) -> RandomForestClassifier:
     """Bagged Gini trees with square-root feature sampling.
 
@@ -118,7 +120,7 @@ def train_logistic(train: DataFrame, c: float = 1.0, prep: FeaturePrep | None =
     return fit_feature_model(train, logistic_estimator(n, c), "logistic", scale=True, prep=prep)
 
 
-def train_random_forest(train: DataFrame, trees: int = 300, max_depth: int = 8,
+def train_random_forest(train: DataFrame, trees: int = 300, max_depth: int = FOREST_DEPTH,
                         seed: int = DEFAULT_SEED, prep: FeaturePrep | None = None) -> FittedModel:
     return fit_feature_model(train, forest_estimator(trees, max_depth, seed), "random_forest", scale=False, prep=prep)
 

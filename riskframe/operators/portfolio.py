@@ -14,6 +14,7 @@ from riskframe.columns import (
     AGE_CAP,
     CATEGORICAL,
     DEFAULT_SEED,
+    DOUBLE_COLUMNS,
     KEY,
     LABEL,
     PORTFOLIO_COLUMNS,
@@ -83,6 +84,29 @@ def write_clean_portfolio(policyholders: DataFrame, path: str, cap: int = AGE_CA
     return capped_count(policyholders, cap).first()["capped"]
 
 
+def merge_customers(current: DataFrame, fresh: DataFrame) -> DataFrame:
+    """One row per customer of either table, the fresh row where there is one, with ``change``.
+
+    A customer is ``added``, ``updated`` when any column differs, or ``unchanged``; two missing
+    numbers, null or NaN, are equal. Merging the same fresh rows again changes nothing.
+    """
+
+    def rows(df: DataFrame, name: str) -> DataFrame:
+        return df.select(KEY, F.struct(*PORTFOLIO_COLUMNS).alias(name))
+
+    def comparable(name: str) -> Column:
+        return F.struct(*[F.nullif(F.col(f"{name}.{c}"), F.lit(float("nan"))) if c in DOUBLE_COLUMNS else F.col(f"{name}.{c}")
+                          for c in PORTFOLIO_COLUMNS])
+
+    both = rows(current, "old").join(rows(fresh, "new"), KEY, "full")
+    change = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNotNull() & ~comparable("old").eqNullSafe(comparable("new")), "updated")
+        .otherwise("unchanged")
+    )
+    return both.select(F.coalesce("new", "old").alias("row"), change.alias("change")).select("row.*", "change")
+
+
 def age_band(age: str | Column = "age", bands=AGE_BANDS) -> Column:
     """Name of the half-open band [lo, hi) holding ``age``, or null."""
     a = F.col(age) if isinstance(age, str) else age

@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskframe.columns import KEY
 from riskframe.operators import evaluate
-from riskframe.plans.inputs import distinct_requests, load_model, load_scored
+from riskframe.operators.calibration import calibrate
+from riskframe.operators.drift import feature_drift
+from riskframe.operators.portfolio import cap_age
+from riskframe.plans.inputs import distinct_requests, load_clean, load_model, load_scored
+from riskframe.session import work_dir
 from riskframe.sources.tables import read_table, require_small
 
 MAX_COST_PAIRS = 100_000
@@ -91,8 +97,6 @@ def request_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     Requests are placed on the day they were made (``requested_at``), so late
     arrivals count on their own day.
     """
-    from pyspark.sql import functions as F
-
     from riskframe.streaming.requests import complete_and_score
 
     model = load_model(spark, data_dir)
@@ -115,8 +119,6 @@ def request_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of arrival: requests, exact median and 95th-percentile delay between
     sending and arrival in seconds, the longest delay, and the share over an hour late."""
-    from pyspark.sql import functions as F
-
     from riskframe.operators.ranking import exact_quantiles
 
     requests = distinct_requests(spark, data_dir).select(
@@ -133,3 +135,16 @@ def request_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_day.join(quantiles.select("day", "median_delay_s", "p95_delay_s"), "day", "left").select(
         "day", "requests", "median_delay_s", "p95_delay_s", "max_delay_s", "late_pct"
     )
+
+
+def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's score recalibrated against the observed risk, for use as a probability."""
+    work_dir(spark)
+    return calibrate(load_scored(spark, data_dir)).select(KEY, "score", "calibrated")
+
+
+def applicant_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance between each month's submitted profiles and the portfolio, per feature."""
+    work_dir(spark)
+    requests = cap_age(distinct_requests(spark, data_dir)).withColumn("month", F.trunc(F.to_date("requested_at"), "month"))
+    return feature_drift(requests, load_clean(spark, data_dir))

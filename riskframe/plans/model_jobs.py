@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.columns import DEFAULT_SEED, KEY, LABEL
-from riskframe.operators import models
+from riskframe.operators import models, validation
+from riskframe.operators.evaluate import roc_curve
 from riskframe.operators.explain import permutation_importance as permutation
 from riskframe.operators.portfolio import stratified_split
 from riskframe.plans.inputs import load_clean, load_model
-from riskframe.session import work_dir
+from riskframe.session import new_output_path, work_dir
 
 
 def split_portfolio(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
@@ -33,7 +34,7 @@ def _test_scores(model: models.FittedModel, test: DataFrame) -> DataFrame:
     return model.score(test).select(KEY, LABEL, "score")
 
 
-def train_random_forest(spark: SparkSession, data_dir: str, trees: int = 300, max_depth: int = 8) -> DataFrame:
+def train_random_forest(spark: SparkSession, data_dir: str, trees: int = 300, max_depth: int = models.FOREST_DEPTH) -> DataFrame:
     """A 300-tree forest fitted on the training split; scores of the test customers."""
     train, test = split_portfolio(spark, data_dir)
     return _test_scores(models.train_random_forest(train, trees, max_depth), test)
@@ -46,22 +47,42 @@ def train_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three classifiers fitted on one split and compared on its test rows.
+    """The three classifiers fitted on one split and compared on its test rows."""
+    table = models.compare(scored_test_customers(spark, data_dir))
+    return spark.createDataFrame(table.collect(), table.schema)
 
-    The split is kept in memory while the models train and are evaluated;
-    the three-row result is then materialised and the cached data released.
-    """
+
+def scored_test_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test customers with the score of each of the three classifiers, a row per ``model``."""
     work_dir(spark)
     train, test = split_portfolio(spark, data_dir)
     # written to the shared checkpoint folder: three fits and their evaluation
     # re-read the split without recomputing it, even after losing executors
     train, test = train.checkpoint(), test.checkpoint()
-    fitted = models.train_all(train)
-    scores = models.test_scores(fitted, test).persist()
-    table = models.compare(scores)
-    rows = table.collect()
-    scores.unpersist()
-    return spark.createDataFrame(rows, table.schema)
+    return models.test_scores(models.train_all(train), test).checkpoint()
+
+
+def model_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC curve of each classifier on the test customers, to draw their comparison."""
+    return roc_curve(scored_test_customers(spark, data_dir), by=["model"])
+
+
+def cross_validated_scores(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Write and return every customer's score by a logistic model fitted on the other folds.
+
+    Each fold's AUROC, their mean and deviation are written beside it, as the table ``<path>-folds``.
+    """
+    path = new_output_path(spark, "cross-validated-scores")
+    validation.cross_validate(load_clean(spark, data_dir), models.train_logistic, folds, seed).write.parquet(path)
+    scored = spark.read.parquet(path)
+    validation.fold_aurocs(scored).coalesce(1).write.parquet(f"{path}-folds")
+    return scored
+
+
+def cross_validation_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUROC of the logistic model on each held-out fold, with mean and deviation over the folds."""
+    scored = validation.cross_validate(load_clean(spark, data_dir), models.train_logistic)
+    return validation.fold_aurocs(scored.checkpoint())
 
 
 def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.columns import AGE_CAP, CATEGORICAL, KEY, LABEL, PORTFOLIO_COLUMNS
+from riskframe.columns import AGE_CAP, CATEGORICAL, KEY, LABEL, PORTFOLIO_COLUMNS, PROFILE_FEATURES
 from riskframe.operators import segments
-from riskframe.operators.portfolio import age_band, write_clean_portfolio
-from riskframe.plans.inputs import cohort_filters, load_clean, load_portfolio, load_scored, policyholders
+from riskframe.operators.portfolio import (
+    age_band,
+    cap_age,
+    drop_missing,
+    filter_class,
+    merge_customers,
+    select_features,
+    write_clean_portfolio,
+)
+from riskframe.plans.inputs import cohort_filters, load_clean, load_model, load_portfolio, load_scored, policyholders
 from riskframe.session import new_output_path
+from riskframe.sources import intake
+from riskframe.sources.tables import read_table
 
 
 def clean_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +33,28 @@ def clean_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def complete_class_profiles(spark: SparkSession, data_dir: str, risk_class: int = 1) -> DataFrame:
+    """Features and label of the customers of one class who have no missing feature."""
+    return drop_missing(filter_class(select_features(load_clean(spark, data_dir)), value=risk_class), PROFILE_FEATURES)
+
+
+def refresh_scored_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the scored portfolio with the customers of all export lines merged in.
+
+    Rejected lines go to the table ``<path>-quarantine`` beside it, with the reason.
+    """
+    path = new_output_path(spark, "refreshed-portfolio")
+    lines = intake.parse_lines(read_table(spark, data_dir, "intake_lines")).persist()
+    try:
+        intake.quarantine(lines).dropDuplicates(intake.BAD_LINE).write.parquet(f"{path}-quarantine")
+        merged = merge_customers(load_clean(spark, data_dir), cap_age(intake.latest_valid(lines)))
+        score = load_model(spark, data_dir).score().alias("score")
+        merged.select(*PORTFOLIO_COLUMNS, score, "change").write.parquet(path)
+    finally:
+        lines.unpersist()
+    return spark.read.parquet(path)
+
+
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows, distinct customers and column count of the policyholder table."""
     raw = policyholders(spark, data_dir)
