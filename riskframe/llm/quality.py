@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,28 +148,27 @@ def train_scorer(docs: DataFrame, rows: int = TRAINING_ROWS) -> np.ndarray:
     return fit_scorer(x, sample["y"].to_numpy())
 
 
-def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``docs`` in the column ``doc``, with ``score`` from 0 (bad) to 1 (good)."""
+def quality_score(text: Column, weights: np.ndarray) -> Column:
+    """Score of ``text`` from 0 (bad) to 1 (good). Only the text goes to Python, and only a number comes back."""
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            values = []
-            for text in batch["doc"].field("text").to_pylist():
-                data = (text or "").encode()
-                values.append(float(1 / (1 + np.exp(-np.clip(features(data, measure(data)[1]) @ weights, -30, 30)))))
-            yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(values, pa.float64())], ["doc", "score"])
+    @F.arrow_udf(T.DoubleType())
+    def score(texts: pa.Array) -> pa.Array:
+        values = []
+        for text in texts:
+            data = (text.as_py() or "").encode()
+            values.append(float(1 / (1 + np.exp(-np.clip(features(data, measure(data)[1]) @ weights, -30, 30)))))
+        return pa.array(values, pa.float64())
 
-    rows = docs.select(F.struct("*").alias("doc"))
-    return rows.mapInArrow(score, T.StructType([*rows.schema.fields, T.StructField("score", T.DoubleType())]))
+    return score(text)
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that the classifier accepts, with all their columns."""
-    return score_quality(docs, train_scorer(docs)).where(F.col("score") >= KEEP_FROM).select("doc.*")
+    return docs.where(quality_score(F.col("text"), train_scorer(docs)) >= KEEP_FROM)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document and whether it is kept."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = score_quality(docs, train_scorer(docs))
-    return scored.select("doc.doc_id", "score", (F.col("score") >= KEEP_FROM).alias("kept"))
+    scored = docs.select("doc_id", quality_score(F.col("text"), train_scorer(docs)).alias("score"))
+    return scored.withColumn("kept", F.col("score") >= KEEP_FROM)
