@@ -38,7 +38,21 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = 200, size: int = 4 <<
             at += part.num_rows
 
 
+#: Spark's setting that removes the shuffle files of a query once it is done.
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and read back from the shared checkpoint folder."""
-    work_dir(df.sparkSession)
-    return df.checkpoint()
+    """``df`` computed once and read back from the shared checkpoint folder.
+
+    Nothing reads the shuffles behind it again, so they are removed at once: an operator of many
+    steps then needs no more disk than its largest one.
+    """
+    spark = df.sparkSession
+    work_dir(spark)
+    before = spark.conf.get(REMOVE_SHUFFLES)
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint()  # a query takes the setting when it is made
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, before)
