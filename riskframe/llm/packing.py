@@ -7,8 +7,11 @@ much of is carried to the next window. Buckets of documents are packed in parall
 each starts with the deficits that the buckets before it leave behind, which follow
 from token counts alone.
 
-A document is its token ids and an end id; a null text is just the end id. Windows are
-full except the last of each bucket, one in about two thousand.
+A document is its token ids and an end id; a null text is just the end id. The tokenizer decides
+on everything else, special tokens written out in a text included. Windows are full except the
+last of each bucket, one in about two thousand. Very long texts are encoded whole and cut like
+others. Repeated rows and ids are packed as often as they occur, other columns are not looked at,
+and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +35,8 @@ LEAST_PIECE = 256
 BUCKET_TOKENS = 1 << 22
 #: Words whose ids a Python worker remembers.
 REMEMBERED = 300_000
+#: Texts encoded together, unless their bytes fill a slice sooner.
+SLICE_ROWS = 5000
 
 
 @functools.lru_cache(maxsize=2)
@@ -39,35 +45,43 @@ def _encoder(path: str):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return tokenizer, np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"), {}
 
 
-def encode(texts: list[str | None], path: str, end_id: int) -> tuple[list[bytes], np.dtype]:
-    """Token ids of each text and ``end_id`` as packed integers.
+def encode(texts: pa.Array, path: str, end_id: int) -> tuple[pa.Array, np.ndarray]:
+    """Token ids of each text and ``end_id`` as packed integers, and their number.
 
-    For tokenizers that drop white space, so that words have the same ids in any context;
-    most words of a corpus are then looked up instead of encoded again.
+    For tokenizers that drop white space, so that words have the same ids in any context: each
+    distinct word is encoded once and most are remembered; texts are then put together by number.
     """
     tokenizer, kind, known = _encoder(path)
-    end = np.array([end_id], kind).tobytes()
-    split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-    new = list({w for words in split for w in words if w not in known})
+    split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    words = split.flatten().dictionary_encode()
+    names = words.dictionary.to_pylist()
+    new = [w for w in names if w not in known]
     ids = {w: np.array(e.ids, kind).tobytes() for w, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True)}
+    own = [known[w] if w in known else ids[w] for w in names] + [np.array([end_id], kind).tobytes()]
     if len(known) < REMEMBERED:
         known |= {w: x for w, x in ids.items() if len(w) <= 64}
-    find = lambda w: known[w] if w in known else ids[w]
-    return [b"".join(map(find, words)) + end for words in split], kind
+
+    flat, sizes = np.frombuffer(b"".join(own), kind), np.array([len(x) for x in own]) // kind.itemsize
+    ends = np.cumsum(split.value_lengths().to_numpy())
+    order = np.insert(words.indices.to_numpy(), ends, len(names))  # an end after the words of each text
+    lengths = sizes[order]
+    place = np.arange(lengths.sum()) + np.repeat((np.cumsum(sizes) - sizes)[order] - (np.cumsum(lengths) - lengths), lengths)
+    stops = np.cumsum(lengths)[ends + np.arange(len(ends))]
+    offsets = np.concatenate([[0], stops * kind.itemsize]).astype(np.int32)
+    packed = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(flat[place])])
+    return packed, np.diff(stops, prepend=0)
 
 
 def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> DataFrame:
     """``doc_id, queue, ids, n``: packed ids and their number; ``queue`` tells sources apart, null included."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            ids, kind = encode(part["text"].to_pylist(), tokenizer_path, end_id)
-            counts = pa.array([len(x) // kind.itemsize for x in ids], pa.int64())
-            yield pa.RecordBatch.from_arrays([part["doc_id"], part["queue"], pa.array(ids, pa.binary()), counts],
+        for part in slices(batches, SLICE_ROWS):
+            ids, counts = encode(part["text"], tokenizer_path, end_id)
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["queue"], ids, pa.array(counts, pa.int64())],
                                              ["doc_id", "queue", "ids", "n"])
 
     queue = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))

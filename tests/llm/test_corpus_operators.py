@@ -111,6 +111,25 @@ def test_round_robin_sends_every_token_once(lengths):
     assert all(used[w] == packing.WINDOW for w in range(max(used)))
 
 
+def test_pieces_hold_the_ids_of_the_plain_tokenizer(spark):
+    from tokenizers import Tokenizer
+
+    path = packing.default_tokenizer()
+    odd = ["hello <|endoftext|> world", "a<|endoftext|>b\u00a0c\x0bd", "  it's\n\nÉT\u0301E ", "x" * 5000]
+    rows = [(i, t, s) for i, t, _, s, *_ in made_up_documents()] + [(100 + i, t, "b") for i, t in enumerate(odd)]
+    pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), path).collect()
+    plain, found = Tokenizer.from_file(path), {}
+    for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
+        ids = np.frombuffer(p.ids, "<u4").tolist()
+        assert p.start == len(found.setdefault(p.doc_id, []))
+        found[p.doc_id] += ids
+    assert found == {i: plain.encode(t or "", add_special_tokens=False).ids + [1] for i, t, _ in rows}
+    windows = Counter()
+    for p in pieces:
+        windows[p.sequence_id] += len(p.ids) // 4
+    assert max(windows.values()) <= packing.WINDOW and sum(n < packing.WINDOW for n in windows.values()) == 1
+
+
 def test_near_duplicates_match_brute_force(docs, empty):
     sets = {}
     for i, text, *_ in made_up_documents():
