@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.columns import AGE_BANDS, CATEGORICAL, DEFAULT_THRESHOLD, KEY, LABEL
-from riskframe.functions.expressions import pct
+from riskframe.functions.expressions import pct, safe_ratio
 from riskframe.operators.portfolio import age_band, filter_cohort, with_cohorts
 
 
@@ -175,3 +175,24 @@ def cohort_top_risk(scored: DataFrame, cohort_filters: DataFrame, n: int = 15) -
             F.bround(F.col("score") * 100.0, 1).alias("risk_pct"), LABEL,
         )
     )
+
+
+def fairness_audit(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Approval and error rates of the decisions per age band, chronic-disease group and policy type.
+
+    A customer is approved below ``threshold``. ``approval_ratio`` compares a segment's approvals with
+    the highest in its dimension. All dimensions are counted in one pass.
+    """
+    segment = lambda name, value: F.struct(F.lit(name).alias("dimension"), value.cast("string").alias("segment"))
+    segments = F.inline(F.array(segment("age_band", age_band()), segment("has_chronic_disease", F.col("has_chronic_disease")),
+                                segment(CATEGORICAL, F.col(CATEGORICAL))))
+    approved, high = F.col("score") < F.lit(float(threshold)), F.col(LABEL) == 1
+    counts = scored.select(approved.alias("approved"), high.alias("high"), segments).where(F.col("segment").isNotNull()).groupBy(
+        "dimension", "segment").agg(
+            F.count(F.lit(1)).alias("customers"), pct(F.count_if("high"), F.count(F.lit(1))).alias("actual_pct"),
+            pct(F.count_if("approved"), F.count(F.lit(1))).alias("approved_pct"),
+            safe_ratio(F.count_if(F.col("approved") & F.col("high")), F.count_if("high")).alias("miss_rate"),
+            safe_ratio(F.count_if(~F.col("approved") & ~F.col("high")), F.count_if(~F.col("high"))).alias("false_alarm_rate"))
+    # a row per segment by now
+    highest = F.max("approved_pct").over(Window.partitionBy("dimension"))
+    return counts.withColumn("approval_ratio", safe_ratio(F.col("approved_pct"), highest))

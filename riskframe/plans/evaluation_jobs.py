@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.columns import KEY
+from riskframe.columns import KEY, LABEL
 from riskframe.operators import evaluate
 from riskframe.operators.calibration import calibrate
 from riskframe.operators.drift import feature_drift
@@ -148,3 +148,16 @@ def applicant_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     work_dir(spark)
     requests = cap_age(distinct_requests(spark, data_dir)).withColumn("month", F.trunc(F.to_date("requested_at"), "month"))
     return feature_drift(requests, load_clean(spark, data_dir))
+
+
+def threshold_stability(spark: SparkSession, data_dir: str, cost_fn: float = 10.0, cost_fp: float = 1.0) -> DataFrame:
+    """Cost-optimal threshold over each month's requesting customers, against that of the whole portfolio."""
+    scored = load_scored(spark, data_dir).select(KEY, LABEL, "score")
+    costs = spark.createDataFrame([(1, cost_fn, cost_fp)], "setting_id bigint, cost_fn double, cost_fp double")
+    months = read_table(spark, data_dir, "score_requests").select(
+        F.trunc(F.to_date("requested_at"), "month").alias("month"), KEY).where(F.col(KEY).isNotNull()).distinct()
+    sweep = evaluate.threshold_sweep(months.join(scored, KEY), by=["month"])
+    customers = sweep.groupBy("month").agg(F.max(F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")).alias("customers"))
+    usual = evaluate.optimal_thresholds(evaluate.threshold_sweep(scored), costs).select("best_threshold").scalar()
+    return evaluate.optimal_thresholds_by(sweep, costs, ["month"]).join(customers, "month").select(
+        "month", "customers", "best_threshold", "min_cost", "fn", "fp", (F.col("best_threshold") - usual).alias("drift"))

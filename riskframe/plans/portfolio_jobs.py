@@ -187,3 +187,8 @@ def policy_mix_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
         "band", "has_chronic_disease", CATEGORICAL, "customers",
         (F.col("customers") * F.lit(100.0) / F.sum("customers").over(total)).alias("share_pct"), "rate_pct",
     )
+
+
+def fairness_audit(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Approval and error rates of the model's decisions per segment, to test underwriting for bias."""
+    return segments.fairness_audit(load_scored(spark, data_dir), threshold)
