@@ -10,7 +10,7 @@ from riskframe.operators import evaluate
 from riskframe.operators.calibration import calibrate
 from riskframe.operators.drift import feature_drift
 from riskframe.operators.portfolio import cap_age
-from riskframe.plans.inputs import distinct_requests, load_clean, load_model, load_scored
+from riskframe.plans.inputs import distinct_requests, load_clean, load_model, load_scored, read_once
 from riskframe.session import work_dir
 from riskframe.sources.tables import read_table, require_small
 
@@ -63,7 +63,7 @@ def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's score and the percentage of customers scoring strictly lower."""
-    return evaluate.score_percentiles(load_scored(spark, data_dir))
+    return evaluate.score_percentiles(read_once(load_scored(spark, data_dir).select(KEY, "score")))
 
 
 def request_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

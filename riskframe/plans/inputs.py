@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.linear import LinearRiskModel
 from riskframe.operators.portfolio import clean_portfolio, portfolio
+from riskframe.session import work_dir
 from riskframe.sources.tables import read_table
 
 
@@ -25,6 +26,12 @@ def load_clean(spark: SparkSession, data_dir: str, columns: Sequence[str] | None
     return clean_portfolio(policyholders(spark, data_dir), columns=columns)
 
 
+def read_once(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, for jobs that go through it several times."""
+    work_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def load_model(spark: SparkSession, data_dir: str) -> LinearRiskModel:
     return LinearRiskModel.from_terms(read_table(spark, data_dir, "risk_model_terms"))
 

@@ -10,7 +10,7 @@ from riskframe.operators import models, validation
 from riskframe.operators.evaluate import roc_curve
 from riskframe.operators.explain import permutation_importance as permutation
 from riskframe.operators.portfolio import stratified_split
-from riskframe.plans.inputs import load_clean, load_model
+from riskframe.plans.inputs import load_clean, load_model, read_once
 from riskframe.session import new_output_path, work_dir
 
 
@@ -22,12 +22,12 @@ def split_portfolio(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the C = 1 L2 logistic regression fitted on the whole portfolio."""
-    return models.coefficients(models.train_logistic(load_clean(spark, data_dir)))
+    return models.coefficients(models.train_logistic(read_once(load_clean(spark, data_dir))))
 
 
 def odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Odds ratio per encoded feature of the fitted logistic model, largest effect first."""
-    return models.odds_ratios(models.train_logistic(load_clean(spark, data_dir)))
+    return models.odds_ratios(models.train_logistic(read_once(load_clean(spark, data_dir))))
 
 
 def _test_scores(model: models.FittedModel, test: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from riskframe.operators import features, linear, topk
 from riskframe.operators.joins import skew_safe_join
 from riskframe.operators.portfolio import lookup_customers, sample_customers as draw, snap_profiles as snap
 from riskframe.operators.portfolio import stratified_split as split
-from riskframe.plans.inputs import distinct_requests, load_clean, load_model, load_portfolio, load_scored, policyholders
+from riskframe.plans.inputs import distinct_requests, load_clean, load_model, load_portfolio, load_scored, policyholders, read_once
 from riskframe.session import new_output_path
 from riskframe.sources.tables import read_table, require_small
 from riskframe.streaming.requests import narratives
@@ -70,7 +70,7 @@ def score_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snap_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored customer as a form-ready profile on the widget steps and ranges."""
-    return snap(load_clean(spark, data_dir))
+    return snap(read_once(load_clean(spark, data_dir)))
 
 
 def customer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
