@@ -10,7 +10,8 @@ Equal vectors are compared once for all their copies. A tile pair returns one ro
 never its pairs. Null, empty or zero vectors and those with null or non-finite components
 link with nothing. Vectors of each length are compared among themselves. The axes are fitted
 on at most ``AXES_ROWS`` vectors, for lengths that have enough of them there; they change the
-speed, not the result.
+speed, not the result. Repeated rows and ids are kept, other columns are not looked at, and an empty
+table gives an empty result.
 """
 
 from __future__ import annotations

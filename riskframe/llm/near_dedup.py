@@ -13,7 +13,9 @@ between different sets is lost, whatever a cluster's size, and no task holds a w
 
 Words are runs of characters other than ASCII white space, with A-Z lower-cased. A text with
 fewer words than a shingle is one shingle; a null, empty or blank text has none and is
-linked with nothing. ``doc_id`` identifies a document.
+linked with nothing. ``doc_id`` identifies a document; rows that repeat it with other text may join
+the wrong component. Texts are read whole, however long. Other columns are not looked at, and an
+empty table gives an empty result.
 """
 
 from __future__ import annotations

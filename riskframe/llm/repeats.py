@@ -16,7 +16,7 @@ another text or in the same one. Texts are judged as given, in UTF-8; matches ne
 
 Equal texts are handled once. A null text counts as empty, and texts shorter than a window stay as
 they are. ``doc_id`` may be null or repeated; other columns are not looked at. An empty table gives
-an empty result.
+an empty result. Very long texts are hashed a stretch at a time, with nothing lost between stretches.
 """
 
 from __future__ import annotations

@@ -7,6 +7,8 @@ one pass. Matches of a rule are leftmost, longest and do not overlap; one that i
 short to be a secret is passed over, and what it covers is not searched again for that rule.
 
 A null text counts as empty and has no matches. Positions are counted in characters.
+Repeated rows and ids are kept, other columns are not looked at, texts are read whole
+however long, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -72,8 +74,11 @@ def find_secrets(text: str | None, rules: tuple[Rule, ...] = RULES) -> list[tupl
                 end = searched[i] = longest(ahead, data, start, len(data))
                 if longest(secret, data, start, end) == end:
                     found.append((start, i, end))
-    chars = lambda place: len(data[:place].decode())
-    return [(rules[i].kind, chars(start), chars(end)) for start, i, end in sorted(found)]
+    chars, last = {0: 0}, 0
+    for place in sorted({place for start, _, end in found for place in (start, end)}):
+        chars[place] = chars[last] + len(data[last:place].decode())
+        last = place
+    return [(rules[i].kind, chars[start], chars[end]) for start, i, end in sorted(found)]
 
 
 def scan_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:

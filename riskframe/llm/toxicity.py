@@ -10,6 +10,8 @@ The lexicon is learned from labelled documents: whole words and word beginnings
 toxic ones, weighted by a cautious estimate of their log odds. At most ``TRAINING_ROWS``
 labelled documents are used, chosen by hash. A null text counts as empty; without any
 entry a text gets the lowest score. Without toxic examples nothing is toxic.
+Repeated rows and ids are kept, other columns are not looked at, texts are read whole
+however long, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
