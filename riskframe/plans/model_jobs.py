@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.columns import DEFAULT_SEED, KEY, LABEL
-from riskframe.operators import models, validation
-from riskframe.operators.evaluate import roc_curve
+from riskframe.columns import CATEGORICAL, DEFAULT_SEED, KEY, LABEL, NUMERIC_FEATURES, PROFILE_FEATURES
+from riskframe.operators import evaluate, interactions, models, validation
 from riskframe.operators.explain import permutation_importance as permutation
+from riskframe.operators.features import fit_prep
 from riskframe.operators.portfolio import stratified_split
 from riskframe.plans.inputs import load_clean, load_model, read_once
+from riskframe.plans.portfolio_jobs import refresh_scored_portfolio
 from riskframe.session import new_output_path, work_dir
+from riskframe.sources.bundle import save_version
 
 
 def split_portfolio(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
@@ -64,7 +66,7 @@ def scored_test_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC curve of each classifier on the test customers, to draw their comparison."""
-    return roc_curve(scored_test_customers(spark, data_dir), by=["model"])
+    return evaluate.roc_curve(scored_test_customers(spark, data_dir), by=["model"])
 
 
 def cross_validated_scores(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -109,3 +111,39 @@ def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 8,
         return df.withColumn("score", model.score())
 
     return permutation(clean, scorer, repeats=repeats, seed=seed)
+
+
+def feature_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the product of each pair of numeric features improves the logistic model's fit."""
+    clean = read_once(load_clean(spark, data_dir))
+    prep = fit_prep(clean, scale=True)
+    return interactions.feature_interactions(read_once(prep.transform(clean).select(*prep.encoded_names, LABEL)), prep.encoded_names)
+
+
+def retrain_risk_model(spark: SparkSession, data_dir: str, registry: str | None = None) -> DataFrame:
+    """Retrain on the portfolio with the new exports merged in, promote the better model, write everyone's score.
+
+    The new model is judged against the current terms by AUROC, to four decimals, on customers that it did
+    not see; on a tie, or when either side of the split lacks a class, the current one stays. Each new model
+    is saved with its metrics as a further version in the ``registry`` folder, where earlier ones remain.
+    """
+    scored = refresh_scored_portfolio(spark, data_dir).withColumnRenamed("score", "current_score").drop("change")
+    tagged = read_once(stratified_split(scored, keep_columns=True))
+    classes = tagged.groupBy("split").agg(F.count_distinct(LABEL).alias("n")).where("n = 2").count()
+    path = new_output_path(spark, "retrained-portfolio")
+    if classes < 2:
+        both, promoted = tagged.withColumn("new_score", F.lit(None).cast("double")), False
+    else:
+        fitted = models.train_logistic(tagged.where("split = 'train'").drop("split", "current_score"))
+        both = read_once(fitted.score(tagged).withColumnRenamed("score", "new_score"))
+        test = both.where("split = 'test'")
+        new, current = (round(evaluate.auroc(test.withColumn("score", F.col(c))).first()["auroc"], 4) for c in ("new_score", "current_score"))
+        promoted = new > current
+        save_version(spark, registry or f"{work_dir(spark)}/risk-model-versions", fitted.pipeline, {
+            "model_name": fitted.name, "features": list(PROFILE_FEATURES), "num_features": list(NUMERIC_FEATURES),
+            "cat_features": [CATEGORICAL], "policy_types": list(fitted.prep.levels),
+            "metrics": {"AUROC": new, "current_AUROC": current, "promoted": float(promoted)}, "permutation_importance": {},
+            "cost_optimal_threshold": None, "feature_medians": fitted.prep.medians, "feature_ranges": {}})
+    both.select(KEY, LABEL, "split", "current_score", "new_score", F.lit(promoted).alias("promoted"),
+                F.col("new_score" if promoted else "current_score").alias("score")).write.parquet(path)
+    return spark.read.parquet(path)

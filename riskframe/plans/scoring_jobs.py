@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.columns import CATEGORICAL, DEFAULT_SEED, KEY, LABEL, NUMERIC_FEATURES, PORTFOLIO_COLUMNS
-from riskframe.operators import features, linear, topk
+from riskframe.operators import decisions, features, linear, topk
 from riskframe.operators.joins import skew_safe_join
-from riskframe.operators.portfolio import lookup_customers, sample_customers as draw, snap_profiles as snap
+from riskframe.operators.neighbours import nearest_neighbours
+from riskframe.operators.portfolio import cap_age, lookup_customers, sample_customers as draw, snap_profiles as snap
 from riskframe.operators.portfolio import stratified_split as split
 from riskframe.plans.inputs import distinct_requests, load_clean, load_model, load_portfolio, load_scored, policyholders, read_once
 from riskframe.session import new_output_path
 from riskframe.sources.tables import read_table, require_small
-from riskframe.streaming.requests import narratives
+from riskframe.streaming.requests import complete_and_score, narratives
 
 MAX_SCENARIOS = 10_000
 
@@ -165,8 +166,6 @@ def decision_prompts(spark: SparkSession, data_dir: str, threshold: float = 0.5)
     return prompts(load_clean(spark, data_dir), model, threshold)
 
 
-
-
 def snapped_score_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per form widget, how far snapping a stored customer moves the model score:
     customers changed, mean and largest absolute change, with only that widget snapped.
@@ -192,3 +191,38 @@ def snapped_score_gap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(gap).alias("mean_abs_change"),
         F.max(gap).alias("max_abs_change"),
     )
+
+
+def completed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct request with its profile completed and scored, and when it was sent."""
+    return complete_and_score(distinct_requests(spark, data_dir), policyholders(spark, data_dir), load_model(spark, data_dir),
+                              keep=("requested_at",))
+
+
+def customer_decision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit trail of each customer's requests: what changed since the last one, and what that did to the verdict."""
+    return decisions.decision_history(completed_requests(spark, data_dir))
+
+
+def decision_flip_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every customer, the nearest value of each profile field that alone would reverse the decision."""
+    clean = read_once(load_clean(spark, data_dir))
+    ages = clean.agg(F.min("age"), F.max("age")).first()
+    return decisions.flip_values(snap(clean), load_model(spark, data_dir), features.level_list(clean), tuple(ages))
+
+
+def comparable_customers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For every new applicant, the ``k`` most similar customers and whether they turned out high-risk.
+
+    Similar means close in the inputs of the logistic model: scaled numbers and policy dummies.
+    """
+    clean = read_once(load_clean(spark, data_dir))
+    prep = features.fit_prep(clean, scale=True)
+
+    def encoded(df: DataFrame, number: str, name: str) -> DataFrame:
+        return prep.transform(df).select(F.col(number).alias(name), F.array(*[F.coalesce(c, F.lit(0.0)) for c in prep.encoded_names]).alias("at"))
+
+    applicants = cap_age(completed_requests(spark, data_dir).where(F.col(KEY).isNull()))
+    near = nearest_neighbours(encoded(applicants, "request_id", "query"), encoded(clean, KEY, "id"), k)
+    return near.withColumnsRenamed({"query": "request_id", "id": KEY}).join(clean.select(KEY, LABEL), KEY).select(
+        "request_id", "rank", KEY, "distance", LABEL)
