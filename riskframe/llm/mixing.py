@@ -8,7 +8,8 @@ through its blocks in a pseudorandom order of their indexes, starting a new
 order after each full pass, and are joined to the blocks by index.
 
 Size is counted in words (runs of characters other than ASCII white space); a null or
-blank text has none and gives nothing to the mix. A null source is a source of its
+blank text has none and gives nothing to the mix, and an empty table gives an empty mix. Texts of any
+length are cut into blocks alike; other columns are not looked at. A null source is a source of its
 own, ordered last. The draw depends only on the data and the seed, so reruns agree.
 The driver sees one row per source; sources are names of data sets, not a key that
 grows with the corpus.
@@ -121,8 +122,8 @@ def plan_mix(rows: DataFrame, block: int = 128, shards: int = 64, seed: int = 17
     """What the mix takes of ``rows`` (``row`` unique, ``source``, ``size``).
 
     Returns the sources (``source, source_no, source_size, target``) and the taken parts
-    (``row, part_start, part_words, times``): words of a row that lie in one block, and how
-    often the mix uses that block.
+    (``row, part_start, part_words, shards``): words of a row that lie in one block, and the output
+    shards that drew the block, one entry for each use.
     """
     spark = rows.sparkSession
     sums = rows.groupBy("source").agg(F.sum("size").alias("size")).collect()
@@ -136,13 +137,13 @@ def plan_mix(rows: DataFrame, block: int = 128, shards: int = 64, seed: int = 17
     draws = [(*d, blocks[d[1]]) for d in shard_draws(slots, shards, seed)]
     drawn = local_table(spark, "shard int, source_no int, first long, n long, blocks long", draws)
     taken = (
-        drawn.select("source_no", "blocks", F.col("first").alias("from"), (F.col("first") + F.col("n")).alias("to"))
+        drawn.select("shard", "source_no", "blocks", F.col("first").alias("from"), (F.col("first") + F.col("n")).alias("to"))
         .select("*", F.explode(F.expr(f"sequence(from, to - 1, {STRETCH}L)")).alias("at"))
         .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "source_no", "at")
-        .select("source_no", "blocks", F.explode(F.expr(f"sequence(at, least(at + {STRETCH}, to) - 1)")).alias("slot"))
+        .select("shard", "source_no", "blocks", F.explode(F.expr(f"sequence(at, least(at + {STRETCH}, to) - 1)")).alias("slot"))
         # never null: else the join's null filter would run the function a second time, in a worker of its own
-        .select("source_no", F.coalesce(_block_of("slot", "blocks", F.lit(seed) + F.col("source_no")), F.lit(-1)).alias("block"))
-        .groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"))
+        .select("shard", "source_no", F.coalesce(_block_of("slot", "blocks", F.lit(seed) + F.col("source_no")), F.lit(-1)).alias("block"))
+        .groupBy("source_no", "block").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
     )
     numbered = rows.where("size > 0").join(F.broadcast(sources.select("source", "source_no")),
                                           rows["source"].eqNullSafe(sources["source"])).drop("source")
@@ -153,7 +154,7 @@ def plan_mix(rows: DataFrame, block: int = 128, shards: int = 64, seed: int = 17
         .withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((end - 1) / block))))
         .join(taken.hint("merge"), ["source_no", "block"])
         .select("row", (F.greatest(low, "start") - F.col("start")).alias("part_start"),
-                (F.least(high, end) - F.greatest(low, "start")).alias("part_words"), "times")
+                (F.least(high, end) - F.greatest(low, "start")).alias("part_words"), "shards")
     )
     return sources, parts
 
@@ -198,7 +199,7 @@ def mix_documents(docs: DataFrame, **options: int) -> DataFrame:
     key = F.xxhash64("doc_id", "source", "text")
     rows = checkpointed(docs.select(key.alias("row"), "source", word_count("text").alias("size")).distinct())
     _, parts = plan_mix(rows, **options)
-    plan = parts.groupBy("row").agg(F.collect_list(F.struct("part_start", "part_words", "times")).alias("parts"))
+    plan = parts.groupBy("row").agg(F.collect_list(F.struct("part_start", "part_words", F.size("shards").alias("times"))).alias("parts"))
     text = F.col("mixed")
     changed: dict[str, Column] = {"text": text, "n_chars": F.length(text).cast(dict(docs.dtypes).get("n_chars", "int"))}
     columns = [changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns]
@@ -210,16 +211,31 @@ def mix_documents(docs: DataFrame, **options: int) -> DataFrame:
     )
 
 
-def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document the mix takes, beside its source's target."""
-    docs = read_table(spark, data_dir, "documents")
-    rows = checkpointed(docs.select(F.xxhash64("doc_id", "source", "text").alias("row"), "doc_id", "source",
-                                    word_count("text").alias("size")))
-    sources, parts = plan_mix(rows.select("row", "source", "size").distinct())
-    taken = parts.groupBy("row").agg(F.sum(F.col("part_words") * F.col("times")).alias("taken"))
+def shard_words(docs: DataFrame, **options: int) -> DataFrame:
+    """What the mix takes of each document, and into which output shards.
+
+    Returns ``doc_id, size, source_size, target, taken, source, shard_words``: ``shard_words`` maps each
+    shard that drew words of the document to their number, and ``taken`` is their sum. Of wholly repeated
+    rows each counts, and is drawn, by itself.
+    """
+    same = Window.partitionBy("same").orderBy("same")
+    rows = checkpointed(
+        docs.select(F.xxhash64("doc_id", "source", "text").alias("same"), "doc_id", "source", word_count("text").alias("size"))
+        .select(F.xxhash64("same", F.row_number().over(same)).alias("row"), "doc_id", "source", "size"))
+    sources, parts = plan_mix(rows.select("row", "source", "size"), **options)
+    taken = (
+        parts.select("row", "part_words", F.explode("shards").alias("shard"))
+        .groupBy("row", "shard").agg(F.sum("part_words").alias("words"))
+        .groupBy("row").agg(F.sum("words").alias("taken"), F.map_from_entries(F.sort_array(F.collect_list(F.struct("shard", "words")))).alias("shard_words"))
+    )
     sources = sources.withColumnRenamed("source", "name")
     return (
         rows.join(taken.hint("merge"), "row", "left")
         .join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
-        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
+        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source", "shard_words")
     )
+
+
+def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document the mix takes, beside its source's target, and where they go."""
+    return shard_words(read_table(spark, data_dir, "documents"))

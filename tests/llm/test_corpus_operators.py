@@ -85,18 +85,46 @@ def test_permutation_hits_every_index_once():
         assert sorted(mixing.permuted(index, np.full(n, n), np.full(n, 5))) == list(range(n))
 
 
-def test_mix_meets_targets(docs):
-    rows = docs.selectExpr("doc_id as row", "source").join(
-        docs.select("doc_id", mixing.word_count("text").alias("size")).withColumnRenamed("doc_id", "row"), "row")
-    sources, parts = mixing.plan_mix(rows, block=8, shards=3)
-    size = {r.row: (r.source, r["size"]) for r in rows.collect()}
-    taken = Counter()
-    for p in parts.collect():
-        taken[p.row] += p.part_words * p.times
-    assert all(n <= 2 * size[row][1] for row, n in taken.items())
-    for s in sources.collect():
-        assert abs(sum(n for row, n in taken.items() if size[row][0] == s.source) - s.target) <= 8
+def level_targets(sizes: dict, weights: dict) -> dict:
+    """Targets of 150% of all words by weight, none above twice its source, by halving an interval for the common level."""
+    low, high = 0.0, 10.0 * sum(sizes.values())
+    for _ in range(200):
+        level = (low + high) / 2
+        target = {s: min(weights[s] * level, 2 * n) for s, n in sizes.items()}
+        low, high = (level, high) if sum(target.values()) < 1.5 * sum(sizes.values()) else (low, level)
+    return target
+
+
+def test_mix_meets_targets_in_every_shard(docs, empty):
+    repeated = docs.unionByName(docs.where("doc_id in (7, 30)"))  # wholly repeated rows count each
+    rows = mixing.shard_words(repeated, block=8, shards=3).collect()
+    assert len(rows) == repeated.count()
+    sizes, taken, shards = Counter(), Counter(), {n: Counter() for n in range(3)}
+    texts = {i: t for i, t, *_ in made_up_documents()}
+    for r in rows:
+        assert r["size"] == len((texts[r.doc_id] or "").encode().split()) and r.taken <= 2 * r["size"]
+        assert r.taken == sum((r.shard_words or {}).values())
+        sizes[r.source] += r["size"]
+        taken[r.source] += r.taken
+        for shard, n in (r.shard_words or {}).items():
+            shards[shard][r.source] += n
+    target = level_targets(sizes, dict(zip(["", "a", "b", "z", None], [5, 2, 1, 5, 2], strict=True)))
+    for r in rows:
+        assert (r.source_size, r.target) == (sizes[r.source], pytest.approx(target[r.source]))
+    assert all(abs(taken[s] - target[s]) <= 8 for s in sizes)
+    # the shards are of one size, and each draws every source about as often as the whole mix does
+    words_of = {n: sum(c.values()) for n, c in shards.items()}
+    assert max(words_of.values()) - min(words_of.values()) <= 8 * len(sizes)
+    for own in shards.values():
+        assert all(abs(own[s] - taken[s] / 3) < 5 * (taken[s] / 3 * 8) ** 0.5 + 8 for s in sizes)
     assert mixing.mix_documents(docs, block=8).columns == docs.columns
+    assert mixing.shard_words(empty).count() == 0
+
+
+def test_draws_decide_where_words_go(docs):
+    first, again, other = ({r.doc_id: (r.taken, r.shard_words) for r in mixing.shard_words(docs, block=8, shards=3, seed=seed).collect()}
+                           for seed in (1, 1, 2))
+    assert first == again != other
 
 
 @pytest.mark.parametrize("lengths", [[[5000, 3], [1, 1, 700]], [[], [10]], [[2048], [2048], [4096]]])
