@@ -6,15 +6,16 @@ another text or in the same one. Texts are judged as given, in UTF-8; matches ne
 1. Every window of ``LENGTH`` bytes is assigned to an anchor: the piece of ``PIECE`` bytes in it
    with the smallest hash. Equal windows have equal anchors, at the same place. Neighbouring
    windows with one anchor form a context; only contexts whose anchor occurs again go on.
-2. Places with equal contexts are counted by anchor and hash of the context. All windows there
-   repeat, so these places are done without their bytes, however many texts share the context.
-3. Where an anchor has different contexts, one place of each is compared. Contexts are cut into
-   units counted from the anchor, and a suffix array over the units finds the places that share
-   all whole units of a window; the few bytes left over at its ends are then compared.
-4. An anchor with very many contexts is dealt to several blocks. Its windows are then also
+2. Places with equal contexts are counted by anchor and hash of the context. Two of them are
+   searched, however many texts share the context, and what is found holds for all of them.
+3. Contexts are cut into units counted from the anchor, and a suffix array over the units finds
+   the places that share all whole units of a window; the few bytes left over at its ends are
+   then compared.
+4. Texts that equal another one as a whole are searched in long stretches, each against itself.
+5. An anchor with very many contexts is dealt to several blocks. Its windows are then also
    counted across blocks, by fingerprint, so no task holds all of them and none is missed.
 
-Equal texts are handled once. A null text counts as empty, and texts shorter than a window stay as
+A null text counts as empty, and texts shorter than a window stay as
 they are. ``doc_id`` may be null or repeated; other columns are not looked at. An empty table gives
 an empty result. Very long texts are hashed a stretch at a time, with nothing lost between stretches.
 """
@@ -41,10 +42,12 @@ PIECES = LENGTH - PIECE + 1
 UNIT = 24
 UNITS = (LENGTH - UNIT + 1) // UNIT
 REST = LENGTH - UNIT * UNITS
+#: Units that hold every window starting in the first of them.
+SPAN = -(-(LENGTH + UNIT - 1) // UNIT)
 #: Contexts of one anchor in a block, and contexts that one suffix array takes (a block more at most).
 BLOCK = 8192
-#: Bytes of a text that are hashed at a time.
-STRETCH = 1 << 20
+#: Bytes of a text that are hashed at a time, and windows of a copied text that are searched together.
+STRETCH, PART = 1 << 20, 1 << 14
 
 _RNG = np.random.default_rng(5)
 _BYTE_VALUES = _RNG.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -53,9 +56,8 @@ _POWERS = np.multiply.accumulate(np.full(STRETCH + LENGTH, _BASE, dtype=np.uint6
 _INVERSES = np.multiply.accumulate(np.full(STRETCH + LENGTH, pow(_BASE, -1, 1 << 64), dtype=np.uint64))
 
 PLACE = "anchor long, content long, start long, windows int, lead int, text_key binary"
-CONTEXT = ("anchor long, block int, blocks int, text_key binary, start long, windows int, lead int, "
-           "context binary")
-FOUND = "text_key binary, start long, stop long, print binary"
+CONTEXT = "anchor long, block int, blocks int, content long, windows int, lead int, context binary"
+FOUND = "anchor long, content long, first int, last int, print binary"
 CUT = "text_key binary, kept binary, n_removed long, n_spans long"
 
 
@@ -99,24 +101,24 @@ def find_places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def cut_contexts(batches: Iterable[pa.RecordBatch], block: int) -> Iterator[pa.RecordBatch]:
     """The bytes of the listed contexts."""
-    schema = pa.schema([("anchor", pa.int64()), ("block", pa.int32()), ("blocks", pa.int32()), ("text_key", pa.binary()),
-                        ("start", pa.int64()), ("windows", pa.int32()), ("lead", pa.int32()), ("context", pa.binary())])
+    schema = pa.schema([("anchor", pa.int64()), ("block", pa.int32()), ("blocks", pa.int32()), ("content", pa.int64()),
+                        ("windows", pa.int32()), ("lead", pa.int32()), ("context", pa.binary())])
     for batch in slices(batches, 50):
         for row in range(batch.num_rows):
-            key, text = batch["text_key"][row].as_py(), batch["text"][row].as_py().encode()
+            text = batch["text"][row].as_py().encode()
             places = batch["places"][row].as_py()
             for at in range(0, len(places), 5000):
                 rows = []
                 for place in places[at:at + 5000]:
                     context = text[place["start"]:place["start"] + place["windows"] + LENGTH - 1]
                     blocks = -(-place["n"] // block)
-                    rows.append({**place, "block": xxhash.xxh32_intdigest(context) % blocks, "blocks": blocks,
-                                 "text_key": key, "context": context})
+                    rows += [{**place, "block": xxhash.xxh32_intdigest(context) % blocks, "blocks": blocks,
+                              "context": context}] * place["times"]
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def repeated_windows(contexts: list[bytes], leads: list[int]) -> np.ndarray:
-    """For every byte of the joined distinct ``contexts``: whether a window that starts there occurs again in them."""
+    """For every byte of the joined ``contexts``: whether a window that starts there occurs again in them."""
     flat = np.frombuffer(b"".join(contexts), np.uint8)
     again = np.zeros(len(flat), bool)
     units: list[bytes] = []
@@ -145,7 +147,7 @@ def repeated_windows(contexts: list[bytes], leads: list[int]) -> np.ndarray:
     if not names:
         return again
     order = np.array(suffix_array([*symbols, 0]))
-    symbol = np.array([*symbols, *[0] * UNITS])
+    symbol = np.array([*symbols, *[0] * SPAN])
     whole = np.logical_and.reduce([symbol[order + i] > 1 for i in range(UNITS)])
     order = order[whole]
     same = np.logical_and.reduce([symbol[order[1:] + i] == symbol[order[:-1] + i] for i in range(UNITS)])
@@ -153,9 +155,20 @@ def repeated_windows(contexts: list[bytes], leads: list[int]) -> np.ndarray:
     shared = np.bincount(label, minlength=1)[label] > 1
     begin, label = np.array(origin)[order[shared]], label[shared]
 
+    # Neighbours in the order that share enough units share every window that starts in the first of them.
+    long = same & np.logical_and.reduce(
+        [(symbol[order[1:] + i] == symbol[order[:-1] + i]) & (symbol[order[1:] + i] > 1) for i in range(UNITS, SPAN)])
+    sure = np.array(origin)[np.union1d(order[1:][long], order[:-1][long])]
+    again[(sure[:, None] + np.arange(UNIT)).ravel()] = True
+
     ends = np.cumsum([len(c) for c in contexts])
     owner = np.searchsorted(ends, begin, "right")
     starts = ends - [len(c) for c in contexts]
+    # Groups whose windows are all known by now need no look at single bytes.
+    known = np.concatenate([[0], np.cumsum(again)])
+    low, high = np.maximum(begin - UNIT + 1, starts[owner]), np.minimum(begin, ends[owner] - LENGTH)
+    unsure = np.bincount(label, known[np.maximum(high + 1, low)] - known[low] < high + 1 - low) > 0
+    begin, owner, label = (x[unsure[label]] for x in (begin, owner, label))
     for before in range(UNIT):
         fits = (begin - before >= starts[owner]) & (begin - before + LENGTH <= ends[owner])
         here = begin[fits]
@@ -176,14 +189,17 @@ def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
 
 def _search(rows: list[dict]) -> Iterator[pa.RecordBatch]:
     again = repeated_windows([row["context"] for row in rows], [row["lead"] for row in rows])
-    found, base = [], 0
+    found, base, seen = [], 0, set()
     for row in rows:
-        key, start, windows, context = row["text_key"], row["start"], row["windows"], row["context"]
+        key, windows, context = (row["anchor"], row["content"]), row["windows"], row["context"]
         flags = again[base:base + windows]
         base += len(context)
-        found += [(key, start + first, start + stop + LENGTH - 1, None) for first, stop in _runs(flags)]
+        if key in seen:
+            continue
+        seen.add(key)
+        found += [(*key, first, last, None) for first, last in _runs(flags)]
         if row["blocks"] > 1:
-            found += [(None if flags[i] else key, start + i, start + i + LENGTH, xxhash.xxh3_128_digest(context[i:i + LENGTH]))
+            found += [(None if flags[i] else key[0], key[1], i, i + 1, xxhash.xxh3_128_digest(context[i:i + LENGTH]))
                       for i in range(windows)]
         if len(found) > 20000:
             yield _found(found)
@@ -192,33 +208,34 @@ def _search(rows: list[dict]) -> Iterator[pa.RecordBatch]:
 
 
 def _found(rows: list[tuple]) -> pa.RecordBatch:
-    columns = list(zip(*rows)) or [()] * 4
-    types = [pa.binary(), pa.int64(), pa.int64(), pa.binary()]
-    return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["text_key", "start", "stop", "print"])
+    columns = list(zip(*rows)) or [()] * 5
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+    return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["anchor", "content", "first", "last", "print"])
 
 
 def search_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Repeated spans of contexts that arrive sorted by anchor and block, whole blocks at a time."""
     rows: list[dict] = []
-    last = None
+    last, held = None, 0
     for batch in slices(batches, 2000):
         for row in batch.to_pylist():
             block = row["anchor"], row["block"]
-            if len(rows) >= size and block != last:
+            if held >= size and block != last:
                 yield from _search(rows)
-                rows = []
+                rows, held = [], 0
             rows.append(row)
+            held += 1 + len(row["context"]) // (2 * LENGTH)  # a long context counts as several
             last = block
     yield from _search(rows)
 
 
 def cut_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What is left of each text without its spans; of a text with copies nothing is."""
+    """What is left of each text without its spans."""
     for batch in slices(batches, 50):
         rows = []
         for row in batch.to_pylist():
             text = row["text"].encode()
-            spans = [(0, len(text))] if row["copies"] > 1 else sorted((s["start"], s["stop"]) for s in row["spans"])
+            spans = sorted((s["start"], s["stop"]) for s in row["spans"])
             kept, end, removed, count = [], 0, 0, 0
             for start, stop in spans:
                 if start > end or not count:
@@ -232,51 +249,58 @@ def cut_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               names=["text_key", "kept", "n_removed", "n_spans"])
 
 
-def repeated_spans(docs: DataFrame, block: int = BLOCK) -> DataFrame:
-    """Byte ranges to remove, ``text_key, start, stop``; ranges of one text may overlap.
+def copied_parts(long: DataFrame) -> DataFrame:
+    """Stretches of the texts that occur more than once as a whole, as places to be searched twice."""
+    start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - LENGTH, F.lit(PART).cast("long")))
+    own = F.xxhash64("text_key", "start")
+    return (
+        long.groupBy("text_key").agg(F.count(F.lit(1)).alias("n"), F.max(F.octet_length("text").cast("long")).alias("size"))
+        .where("n > 1").select("text_key", "size", start.alias("start"))
+        .select(own.alias("anchor"), own.alias("content"), "start",
+                F.least(F.lit(PART), F.col("size") - LENGTH + 1 - F.col("start")).cast("int").alias("windows"),
+                F.lit(0).alias("lead"), "text_key", F.lit(1).cast("long").alias("n"), F.lit(2).alias("times"))
+    )
 
-    Texts that equal another one as a whole need not be listed here.
-    """
+
+def repeated_spans(docs: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Byte ranges to remove, ``text_key, start, stop``; ranges of one text may overlap."""
     long = docs.where(F.octet_length("text") >= LENGTH).select(text_key(F.col("text")).alias("text_key"), "text")
     places = checkpointed(long.mapInArrow(find_places, PLACE))
     place = F.xxhash64("text_key", "start")
-    least, most = F.min(place).alias("low"), F.max(place).alias("high")
     common = checkpointed(
-        places.groupBy("anchor")
-        .agg(F.count(F.lit(1)).alias("n"), least, most, (F.min("content") < F.max("content")).alias("varied"))
-        .where("low < high").select("anchor", "n", "varied"))
-    met = checkpointed(places.join(common, "anchor"))
-    varied = met.where("varied")
-    contents = checkpointed(varied.groupBy("anchor", "content").agg(least, most))
-    equal = met.where("not varied").select("text_key", "start", "windows").unionByName(
-        varied.join(contents.where("low < high").select("anchor", "content"), ["anchor", "content"])
-        .select("text_key", "start", "windows"))
+        places.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("low"), F.max(place).alias("high"))
+        .where("low < high").select("anchor", "n"))
+    met = checkpointed(places.join(common, "anchor").withColumn("times", F.lit(1)).unionByName(copied_parts(long)))
+    # two places of each content are searched for all that have it
+    chosen = met.groupBy("anchor", "content").agg(F.min(place).alias("low"), F.max(place).alias("high")).select(
+        "anchor", F.explode(F.array_distinct(F.array("low", "high"))).alias("place"))
     listed = (
-        varied.withColumn("low", place).join(contents.select("low"), "low", "left_semi")
-        .groupBy("text_key").agg(F.collect_set(F.struct("anchor", "n", "start", "windows", "lead")).alias("places"))
+        met.withColumn("place", place).join(chosen, ["anchor", "place"], "left_semi").groupBy("text_key")
+        .agg(F.collect_set(F.struct("anchor", "content", "n", "times", "start", "windows", "lead")).alias("places"))
     )
     contexts = (
-        _distinct_texts(long).join(listed, "text_key").select("text_key", "text", "places")
+        _distinct_texts(long).join(listed, "text_key").select("text", "places")
         .mapInArrow(partial(cut_contexts, block=block), CONTEXT)
     )
     found = checkpointed(
         contexts.repartition("anchor", "block").sortWithinPartitions("anchor", "block")
         .mapInArrow(partial(search_blocks, size=block), FOUND))
     # a block reports a window of its own once, so a list here is no longer than the number of blocks
-    own = F.when(F.col("text_key").isNotNull(), F.struct("text_key", "start", "stop"))
+    own = F.when(F.col("anchor").isNotNull(), F.struct("anchor", "content", "first", "last"))
     across = (
         found.where("print is not null").groupBy("print")
         .agg(F.count(F.lit(1)).alias("n"), F.collect_list(own).alias("own"))
         .where("n > 1").select(F.inline("own"))
     )
     return (
-        found.where("print is null").select("text_key", "start", "stop").unionByName(across)
-        .unionByName(equal.select("text_key", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("stop")))
+        found.where("print is null").drop("print").unionByName(across).join(met, ["anchor", "content"])
+        .select("text_key", (F.col("start") + F.col("first")).alias("start"),
+                (F.col("start") + F.col("last") + LENGTH - 1).alias("stop"))
     )
 
 
 def _distinct_texts(long: DataFrame) -> DataFrame:
-    return long.groupBy("text_key").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
+    return long.groupBy("text_key").agg(F.first("text").alias("text"))
 
 
 def cut_repeats(docs: DataFrame, block: int = BLOCK) -> DataFrame:
@@ -286,10 +310,7 @@ def cut_repeats(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     """
     long = docs.where(F.octet_length("text") >= LENGTH).select(text_key(F.col("text")).alias("text_key"), "text")
     spans = repeated_spans(docs, block).groupBy("text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    return (
-        _distinct_texts(long).join(spans, "text_key", "left").where("copies > 1 or spans is not null")
-        .select("text_key", "text", "copies", "spans").mapInArrow(cut_spans, CUT)
-    )
+    return _distinct_texts(long).join(spans, "text_key").select("text_key", "text", "spans").mapInArrow(cut_spans, CUT)
 
 
 def mark_repeats(docs: DataFrame, block: int = BLOCK) -> DataFrame:

@@ -84,3 +84,19 @@ def test_no_rows_and_null_ids(spark):
     assert repeats.mark_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
     docs = spark.createDataFrame([(None, "k" * 150 + "l" * 150, None, None)] * 2, SCHEMA)
     assert [(r.doc_id, r.n_removed, r.n_spans) for r in repeats.mark_repeats(docs).collect()] == [(None, 300, 1)] * 2
+
+
+def test_every_removed_byte_comes_from_the_search(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "search_blocks", lambda batches, size: (b for b in batches if False))
+    docs = spark.createDataFrame([(i, t, "clash", 1) for i, t in enumerate(made_up_texts())], SCHEMA)
+    assert repeats.mark_repeats(docs).where("n_removed > 0").count() == 0
+
+
+def test_long_copied_texts_are_searched_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "PART", 100)
+    rng = random.Random(9)
+    copied, other = ("".join(rng.choices("abcdefgh", k=2399)) for _ in range(2))
+    texts = [copied, copied, copied, other, copied[300:700] + other[:150]]
+    docs = spark.createDataFrame([(i, t, "clash", 1) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: tuple(r)[1:] for r in repeats.mark_repeats(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == brute_force(texts)
