@@ -54,6 +54,8 @@ _BYTE_VALUES = _RNG.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) +
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = np.multiply.accumulate(np.full(STRETCH + LENGTH, _BASE, dtype=np.uint64))
 _INVERSES = np.multiply.accumulate(np.full(STRETCH + LENGTH, pow(_BASE, -1, 1 << 64), dtype=np.uint64))
+#: Low bits of a hash that hold a place within a stretch.
+_PLACE_BITS = np.uint64((1 << (STRETCH + LENGTH).bit_length()) - 1)
 
 PLACE = "anchor long, content long, start long, windows int, lead int, text_key binary"
 CONTEXT = "anchor long, block int, blocks int, content long, windows int, lead int, context binary"
@@ -75,28 +77,39 @@ def anchors(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, n
         least = (sums[PIECE:] - sums[:-PIECE]) * _INVERSES[:len(part) - PIECE + 1]
         least = (least ^ (least >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
         least ^= least >> np.uint64(32)
-        where, step = np.arange(len(least)), 1
+        # the place in the low bits decides between equal hashes, and comes out with the minimum
+        lowest, step = (least & ~_PLACE_BITS) | np.arange(len(least), dtype=np.uint64), 1
         while step < PIECES:
-            later = least[step:] < least[:-step]
-            where = np.where(later, where[step:], where[:-step])
-            least = np.where(later, least[step:], least[:-step])
+            lowest = np.minimum(lowest[step:], lowest[:-step])
             step *= 2
-        first = np.flatnonzero(np.diff(where, prepend=-1))
-        yield least[first].view(np.int64), first + at, np.diff(first, append=len(where)), where[first] - first
+        first = np.flatnonzero(np.concatenate([[True], lowest[1:] != lowest[:-1]]))
+        where = (lowest[first] & _PLACE_BITS).view(np.int64)
+        yield least[where].view(np.int64), first + at, np.diff(first, append=len(lowest)), where - first
 
 
 def find_places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The contexts of every text, with a hash in place of their bytes."""
     for batch in slices(batches):
-        for key, text in zip(batch["text_key"].to_pylist(), batch["text"]):
+        parts: list[tuple[np.ndarray, ...]] = []
+        content: list[int] = []
+        for row, text in enumerate(batch["text"]):
             data = text.as_py().encode()
             for hashes, start, windows, lead in anchors(data):
                 stops = (start + windows + LENGTH - 1).tolist()
-                content = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(start.tolist(), stops)]
-                yield pa.record_batch({
-                    "anchor": hashes, "content": np.array(content, np.uint64).view(np.int64), "start": start,
-                    "windows": windows.astype(np.int32), "lead": lead.astype(np.int32),
-                    "text_key": pa.array([key], pa.binary()).take(pa.array(np.zeros(len(start), np.int32)))})
+                content += [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(start.tolist(), stops)]
+                parts.append((hashes, start, windows, lead, np.full(len(start), row)))
+                if len(content) > 50000:
+                    yield _places(batch["text_key"], parts, content)
+                    parts, content = [], []
+        if parts:
+            yield _places(batch["text_key"], parts, content)
+
+
+def _places(keys: pa.Array, parts: list[tuple[np.ndarray, ...]], content: list[int]) -> pa.RecordBatch:
+    hashes, start, windows, lead, row = (np.concatenate(column) for column in zip(*parts))
+    return pa.record_batch({
+        "anchor": hashes, "content": np.array(content, np.uint64).view(np.int64), "start": start,
+        "windows": windows.astype(np.int32), "lead": lead.astype(np.int32), "text_key": keys.take(pa.array(row))})
 
 
 def cut_contexts(batches: Iterable[pa.RecordBatch], block: int) -> Iterator[pa.RecordBatch]:
