@@ -26,34 +26,56 @@ from pyspark.sql import functions as F
 from riskframe.llm.components import connected_components
 from riskframe.llm.tables import checkpointed, read_table
 
-TILE = 2048
+#: Vectors of a tile at least, tiles that a table is cut into at most, and bytes of a tile at most.
+TILE, TILES, TILE_BYTES = 2048, 16, 32 << 20
 AXES_ROWS = 10_000
 #: Coordinates multiplied before each look at the bound.
 STEPS = (16, 32)
 
 
+def tile_count(vectors: int, width: int) -> int:
+    """Tiles for so many vectors. Each vector is copied once per tile, so their number stays
+    the same as the table grows, until a tile would no longer fit a task."""
+    return max(min(-(-vectors // TILE), TILES), -(-vectors * width * 8 // TILE_BYTES))
+
+
 def unit_rows(vectors: list[list[float]]) -> np.ndarray:
     x = np.array(vectors, dtype=float)
     x /= np.abs(x).max(axis=1, keepdims=True)  # squares of very large or small numbers stay finite
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def close_pairs(a: np.ndarray, b: np.ndarray, threshold: float, rows: int = 128) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Indexes of the rows of ``a`` and ``b`` whose product reaches the threshold."""
+def close_pairs(a: np.ndarray, b: np.ndarray, threshold: float, rows: int = 256, columns: int = 2048) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Indexes of the rows of ``a`` and ``b`` whose product reaches the threshold, some at a time."""
     width = a.shape[1]
     ends = [*(s for s in STEPS if s < width), width]
     rest = [[np.linalg.norm(x[:, end:], axis=1) for end in ends] for x in (a, b)]
+    # with the length of the rest as one more coordinate, a product is its own upper bound
+    bounds = [np.column_stack([x[:, :ends[0]], r[0]]).astype(np.float32) for x, r in zip((a, b), rest, strict=True)]
     for at in range(0, len(a), rows):
-        part = a[at:at + rows]
-        product = part[:, :ends[0]] @ b[:, :ends[0]].T
-        # rounding must not cost a pair before its last step
-        i, j = np.nonzero(product + np.outer(rest[0][0][at:at + rows], rest[1][0]) >= threshold - 1e-12 * (width > ends[0]))
-        product = product[i, j]
-        for k in range(1, len(ends)):
-            product = product + np.einsum("ij,ij->i", part[i, ends[k - 1]:ends[k]], b[j, ends[k - 1]:ends[k]])
-            left = product + rest[0][k][at + i] * rest[1][k][j] >= threshold - 1e-12 * (k < len(ends) - 1)
-            i, j, product = i[left], j[left], product[left]
-        yield i + at, j
+        for to in range(0, len(b), columns):
+            # rounding must not cost a pair before its last step
+            i, j = np.nonzero(bounds[0][at:at + rows] @ bounds[1][to:to + columns].T >= threshold - 1e-5)
+            i, j, product = i + at, j + to, np.zeros(len(i))
+            for k, (start, end) in enumerate(zip([0, *ends], ends)):
+                product = product + np.einsum("ij,ij->i", a[i, start:end], b[j, start:end])
+                left = product + rest[0][k][i] * rest[1][k][j] >= threshold - 1e-12 * (end < width)
+                i, j, product = i[left], j[left], product[left]
+            if len(i):
+                yield i, j
+
+
+def link(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """``root``, the smallest member of each one's group, after joining the groups of ``i`` and ``j``."""
+    while True:
+        a, b = root[i], root[j]
+        apart = a != b
+        if not apart.any():
+            return root
+        i, j, a, b = i[apart], j[apart], a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
 
 
 def tile_links(first: np.ndarray, second: np.ndarray | None, copies: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +85,6 @@ def tile_links(first: np.ndarray, second: np.ndarray | None, copies: np.ndarray,
     """
     n, offset = len(copies), 0 if second is None else len(first)
     partners, root = np.zeros(n, np.int64), np.arange(n)
-    pairs = []
     for i, j in close_pairs(first, first if second is None else second, threshold):
         j = j + offset
         if second is None:
@@ -71,15 +92,7 @@ def tile_links(first: np.ndarray, second: np.ndarray | None, copies: np.ndarray,
         np.add.at(partners, i, copies[j])
         if second is not None:
             np.add.at(partners, j, copies[i])
-        pairs.append((i, j))
-    before = None
-    while before is None or (before != root).any():
-        before = root.copy()
-        for i, j in pairs:
-            low = np.minimum(root[i], root[j])
-            np.minimum.at(root, i, low)
-            np.minimum.at(root, j, low)
-        root = root[root]
+        root = link(root, i, j)
     return partners, root
 
 
@@ -90,7 +103,7 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     usable = vectors.where(finite & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull())
     nodes = checkpointed(usable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")))
     counts = nodes.groupBy(F.size("embedding").alias("width")).count().collect()
-    tiles = {r["width"]: -(-r["count"] // TILE) for r in counts}
+    tiles = {r["width"]: tile_count(r["count"], r["width"]) for r in counts}
     sample: dict[int, list[list[float]]] = {}
     for r in nodes.select("embedding").limit(AXES_ROWS).collect():
         sample.setdefault(len(r.embedding), []).append(r.embedding)

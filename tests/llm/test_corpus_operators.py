@@ -197,6 +197,28 @@ def test_vectors_of_every_length_are_compared(spark):
     assert [got[i] for i in range(5)] == [(0, 0), (1, 1), (3, 1), (2, 1), (2, 1)]
 
 
+def test_vectors_are_copied_as_often_in_a_larger_table():
+    copies = [embedding_dedup.tile_count(n, 64) for n in (1000, 100_000, 1_000_000)]
+    assert copies == [1, 16, 16]
+    assert 40_000_000 * 64 * 8 / embedding_dedup.tile_count(40_000_000, 64) <= embedding_dedup.TILE_BYTES
+
+
+def test_tiles_find_the_pairs_of_a_full_comparison():
+    rng = np.random.default_rng(5)
+    x = embedding_dedup.unit_rows((rng.normal(size=(60, 40))[rng.integers(0, 60, 5000)] + 0.3 * rng.normal(size=(5000, 40))).tolist())
+    close = x @ x.T >= 0.9
+    np.fill_diagonal(close, False)
+    copies = rng.integers(1, 4, 5000)
+    root = np.arange(5000)
+    while (lower := np.minimum(root, np.where(close, root, 5000).min(axis=1))).tolist() != root.tolist():
+        root = lower
+    partners, found = embedding_dedup.tile_links(x, None, copies, 0.9)
+    assert partners.tolist() == (close @ copies).tolist() and found.tolist() == root.tolist()
+    across = embedding_dedup.tile_links(x[:3000], x[3000:], copies, 0.9)[0]
+    close[:3000, :3000] = close[3000:, 3000:] = False
+    assert across.tolist() == (close @ copies).tolist()
+
+
 def test_quality_rejects_junk_and_keeps_prose(spark):
     rng = random.Random(4)
     prose = [words(rng, 60).capitalize() + "." for _ in range(150)]
