@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.columns import KEY, LABEL, NUMERIC_FEATURES
-from riskframe.operators import evaluate, models
+from riskframe.operators import evaluate, forest, models
 from riskframe.plans.inputs import load_clean, load_model
 from riskframe.plans.model_jobs import split_portfolio
 from riskframe.sources.bundle import load_bundle, save_bundle
@@ -73,3 +73,31 @@ def test_tree_importance_finds_the_feature_that_decides(spark, sf001):
     assert sum(r.importance for r in rows) == pytest.approx(1) and [r["rank"] for r in rows] == list(range(1, 9))
     assert rows[0].feature == "health_score" and rows[0].importance > 0.6
     assert all(a.importance >= b.importance >= 0 for a, b in zip(rows, rows[1:]))
+
+
+def test_forest_is_saved_and_loaded(spark, sf001, tmp_path):
+    clean = load_clean(spark, sf001)
+    fitted = models.train_random_forest(clean, trees=5, max_depth=4)
+    fitted.pipeline.save(str(tmp_path / "forest"))
+    before = {r[KEY]: r.score for r in fitted.score(clean).collect()}
+    restored = models.FittedModel("random_forest", fitted.prep, type(fitted.pipeline).load(str(tmp_path / "forest")))
+    assert before == {r[KEY]: r.score for r in restored.score(clean).collect()} and len(set(before.values())) > 10
+
+
+def test_best_split_is_that_of_a_search_over_all_cuts():
+    rng = np.random.default_rng(3)
+    counts = rng.integers(0, 9, (2, 4, 5, 2))
+    counts[:, 3] = 0
+    counts[1] = counts[0][:, rng.permutation(5)]  # both features divide the same rows
+    feature, cut, gain, children = forest.best_splits(counts, np.array([[6, 2]] * 4))
+
+    def gini(c):
+        return c.sum() - (c ** 2).sum() / c.sum()
+
+    for node in range(3):
+        whole = counts[0, node].sum(axis=0)
+        found = {(f, b): gini(whole) - gini(left) - gini(whole - left) for k, f in enumerate((6, 2)) for b in range(4)
+                 if 0 < (left := counts[k, node, :b + 1].sum(axis=0)).sum() < whole.sum()}
+        assert gain[node] == pytest.approx(max(found.values())) == found[feature[node], cut[node]]
+        assert children[node].sum(axis=0).tolist() == whole.tolist()
+    assert cut[3] == forest.WHOLE and gain[3] == 0
