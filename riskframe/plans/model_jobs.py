@@ -18,7 +18,8 @@ from riskframe.sources.bundle import save_version
 
 def split_portfolio(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
     """(train, test) of the cleaned portfolio by the seeded stratified split."""
-    tagged = stratified_split(load_clean(spark, data_dir), 0.2, seed, keep_columns=True)
+    # a fit reads its rows many times: the split is written once to the shared checkpoint folder
+    tagged = read_once(stratified_split(load_clean(spark, data_dir), 0.2, seed, keep_columns=True))
     return tagged.where(F.col("split") == "train").drop("split"), tagged.where(F.col("split") == "test").drop("split")
 
 
@@ -56,11 +57,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_test_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test customers with the score of each of the three classifiers, a row per ``model``."""
-    work_dir(spark)
     train, test = split_portfolio(spark, data_dir)
-    # written to the shared checkpoint folder: three fits and their evaluation
-    # re-read the split without recomputing it, even after losing executors
-    train, test = train.checkpoint(), test.checkpoint()
     return models.test_scores(models.train_all(train), test).checkpoint()
 
 
