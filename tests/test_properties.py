@@ -186,6 +186,14 @@ def test_each_repeat_is_a_permutation_of_the_rows(spark, sf001):
         assert (merged["d_bmi"] == merged["bmi_own"]).mean() < 0.5
 
 
+def test_rows_move_once_for_all_repeats(spark, sf001):
+    from riskframe.operators.explain import permuted_rows
+
+    df = load_portfolio(spark, sf001, ["age"]).localCheckpoint()
+    plan = permuted_rows(df, ["age"], repeats=8, seed=11)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.one_of(st.integers(-5, 5).map(float), st.floats(-1e6, 1e6, allow_nan=False), st.just(float("nan")),
                           st.none()), min_size=0, max_size=60),
