@@ -101,3 +101,14 @@ def test_best_split_is_that_of_a_search_over_all_cuts():
         assert gain[node] == pytest.approx(max(found.values())) == found[feature[node], cut[node]]
         assert children[node].sum(axis=0).tolist() == whole.tolist()
     assert cut[3] == forest.WHOLE and gain[3] == 0
+
+
+def test_bootstrap_samples_are_the_same_at_every_level_and_in_every_task():
+    one, other = forest.bootstrap(7, 1000), forest.bootstrap(7, 5000)
+    sizes = []
+    for tree in range(50):
+        (rows, copies), (again, same) = one(tree, 3, 1000), other(tree, 3, 1000)
+        assert rows.tolist() == again.tolist() and copies.tolist() == same.tolist()
+        assert rows.min() >= 0 and rows.max() < 1000 and copies.min() >= 1
+        sizes.append(copies.sum())
+    assert len(set(sizes)) > 10 and np.mean(sizes) == pytest.approx(1000, abs=25)
