@@ -6,10 +6,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from riskframe.columns import KEY, LABEL, NUMERIC_FEATURES
-from riskframe.operators import evaluate, forest, models
+from riskframe.operators import boosting, evaluate, forest, models
 from riskframe.plans.inputs import load_clean, load_model
 from riskframe.plans.model_jobs import split_portfolio
 from riskframe.sources.bundle import load_bundle, save_bundle
@@ -103,6 +104,36 @@ def test_best_split_is_that_of_a_search_over_all_cuts():
     assert cut[3] == forest.WHOLE and gain[3] == 0
 
 
+def test_boosted_trees_are_those_of_a_plain_search(spark):
+    """More rounds than are kept apart from the stored log-odds; rows and labels are made up for the test."""
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 8, (600, 3)).astype(float)
+    y = (rng.random(600) < 1 / (1 + np.exp(3 - x[:, 0] + (x[:, 1] - 4) ** 2 / 4))).astype(float)
+    rows = spark.createDataFrame([(i, Vectors.dense(a), float(b)) for i, (a, b) in enumerate(zip(x, y))], ["id", "features", "label"])
+    rounds = boosting.STORED * 2 + 2
+    model = boosting.BoostingClassifier(rounds, 2, 0.3, 32).fit(rows.repartition(3))
+    got = {r.id: r.probability[1] for r in model.transform(rows).collect()}
+
+    odds = np.full(len(y), np.log(y.mean() / (1 - y.mean())))
+    for _ in range(rounds):
+        p = 1 / (1 + np.exp(-odds))
+        g, h = y - p, p * (1 - p)
+
+        def grow(own: np.ndarray, depth: int) -> None:
+            cuts = [(g[a].sum() ** 2 / h[a].sum() + g[b].sum() ** 2 / h[b].sum() - g[own].sum() ** 2 / h[own].sum(), f, c)
+                    for f in range(3) for c in range(8) if h[a := own & (x[:, f] <= c)].sum() >= 1 and h[b := own & (x[:, f] > c)].sum() >= 1]
+            if depth and cuts and max(cuts)[0] > 1e-9:
+                _, f, c = max(cuts)
+                grow(own & (x[:, f] <= c), depth - 1)
+                grow(own & (x[:, f] > c), depth - 1)
+            else:
+                odds[own] += 0.3 * g[own].sum() / h[own].sum()
+
+        grow(np.full(len(y), True), 2)
+    assert [got[i] for i in range(len(y))] == pytest.approx((1 / (1 + np.exp(-odds))).tolist(), abs=1e-9)
+    assert model.featureImportances[2] < min(model.featureImportances[0], model.featureImportances[1])
+
+
 def test_bootstrap_samples_are_the_same_at_every_level_and_in_every_task():
     one, other = forest.bootstrap(7, 1000), forest.bootstrap(7, 5000)
     sizes = []
