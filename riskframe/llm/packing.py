@@ -34,9 +34,11 @@ LEAST_PIECE = 256
 #: Tokens packed by one task; bounds its memory.
 BUCKET_TOKENS = 1 << 22
 #: Words whose ids a Python worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
+#: A word of Latin letters and the marks that follow it. Without İ, whose small form ends in an accent that would belong to the marks.
+MARKED = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-ſ]+)(?P<marks>[.,;:!?]*)$"
 #: Texts encoded together, unless their bytes fill a slice sooner.
-SLICE_ROWS = 5000
+SLICE_ROWS, SLICE_BYTES = 5000, 8 << 20
 
 
 @functools.lru_cache(maxsize=2)
@@ -45,28 +47,49 @@ def _encoder(path: str):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    return tokenizer, np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"), {}
+    return tokenizer, np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"), {}, _ignores(tokenizer)
+
+
+def _ignores(tokenizer) -> tuple[bool, bool]:
+    """Whether marks after a word are split from it, and whether capital letters count as small ones."""
+    before, normal = tokenizer.pre_tokenizer, tokenizer.normalizer
+    apart = before is not None and all(len(before.pre_tokenize_str(f"{letter}{mark}")) == 2 for letter in "aé" for mark in ".,;:!?")
+    return apart, normal is not None and normal.normalize_str("AZ") == "az"
+
+
+def _stems(words: pa.Array, apart: bool, caseless: bool) -> tuple[pa.Array, pa.Array]:
+    """What to encode of each word, and the marks to encode after it; words with other signs stay as they are."""
+    if not apart:
+        return words, pa.array([""] * len(words))
+    found = pc.extract_regex(words, MARKED)
+    letters, marks = pc.struct_field(found, "letters"), pc.struct_field(found, "marks")
+    return pc.coalesce(pc.ascii_lower(letters) if caseless else letters, words), pc.fill_null(marks, "")
 
 
 def encode(texts: pa.Array, path: str, end_id: int) -> tuple[pa.Array, np.ndarray]:
     """Token ids of each text and ``end_id`` as packed integers, and their number.
 
     For tokenizers that drop white space, so that words have the same ids in any context: each
-    distinct word is encoded once and most are remembered; texts are then put together by number.
+    distinct word is encoded once, without the marks after it where the tokenizer splits them off, and most
+    are remembered; texts are then put together by number.
     """
-    tokenizer, kind, known = _encoder(path)
+    tokenizer, kind, known, ignored = _encoder(path)
     split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     words = split.flatten().dictionary_encode()
-    names = words.dictionary.to_pylist()
-    new = [w for w in names if w not in known]
-    ids = {w: np.array(e.ids, kind).tobytes() for w, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True)}
-    own = [known[w] if w in known else ids[w] for w in names] + [np.array([end_id], kind).tobytes()]
+    stems, marks = (x.dictionary_encode() for x in _stems(words.dictionary, *ignored))
+    names = stems.dictionary.to_pylist() + marks.dictionary.to_pylist()
+    own = [*map(known.get, names)]
+    new = [i for i, ids in enumerate(own) if ids is None]
+    for i, e in zip(new, tokenizer.encode_batch_fast([names[i] for i in new], add_special_tokens=False), strict=True):
+        own[i] = np.array(e.ids, kind).tobytes()
     if len(known) < REMEMBERED:
-        known |= {w: x for w, x in ids.items() if len(w) <= 64}
+        known |= {names[i]: own[i] for i in new if len(names[i]) <= 64}
+    own.append(np.array([end_id], kind).tobytes())
 
-    flat, sizes = np.frombuffer(b"".join(own), kind), np.array([len(x) for x in own]) // kind.itemsize
-    ends = np.cumsum(split.value_lengths().to_numpy())
-    order = np.insert(words.indices.to_numpy(), ends, len(names))  # an end after the words of each text
+    flat, sizes = np.frombuffer(b"".join(own), kind), np.array([*map(len, own)]) // kind.itemsize
+    ends = 2 * np.cumsum(split.value_lengths().to_numpy())
+    parts = np.stack([stems.indices.to_numpy(), marks.indices.to_numpy() + len(stems.dictionary)], axis=1)
+    order = np.insert(parts[words.indices.to_numpy()].ravel(), ends, len(names))  # an end after the words of each text
     lengths = sizes[order]
     place = np.arange(lengths.sum()) + np.repeat((np.cumsum(sizes) - sizes)[order] - (np.cumsum(lengths) - lengths), lengths)
     stops = np.cumsum(lengths)[ends + np.arange(len(ends))]
@@ -79,7 +102,7 @@ def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> DataFram
     """``doc_id, queue, ids, n``: packed ids and their number; ``queue`` tells sources apart, null included."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, SLICE_ROWS):
+        for part in slices(batches, SLICE_ROWS, SLICE_BYTES):
             ids, counts = encode(part["text"], tokenizer_path, end_id)
             yield pa.RecordBatch.from_arrays([part["doc_id"], part["queue"], ids, pa.array(counts, pa.int64())],
                                              ["doc_id", "queue", "ids", "n"])

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskframe.llm import embedding_dedup, exact_dedup, mixing, near_dedup, packing, quality, secrets, sharding, toxicity
@@ -158,6 +159,17 @@ def test_pieces_hold_the_ids_of_the_plain_tokenizer(spark):
     assert max(windows.values()) <= packing.WINDOW and sum(n < packing.WINDOW for n in windows.values()) == 1
 
 
+def test_marks_and_capitals_cost_no_further_encoding():
+    from tokenizers import Tokenizer
+
+    path = packing.default_tokenizer()
+    texts = ["quaywort quaywort, Quaywort?! QUAYWORT.", "\u0130. \u05e9\u05c1, \u0958! don't. \u00c9t\u00e9; a.b. <|ENDOFTEXT|>."]
+    ids, counts = packing.encode(pa.array(texts), path, 1)
+    wanted = [Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids + [1] for t in texts]
+    assert [np.frombuffer(x, "<u2").tolist() for x in ids.to_pylist()] == wanted and counts.tolist() == [len(x) for x in wanted]
+    assert [w for w in packing._encoder(path)[2] if "quaywort" in w.lower()] == ["quaywort"]
+
+
 def test_near_duplicates_match_brute_force(docs, empty):
     sets = {}
     for i, text, *_ in made_up_documents():
