@@ -6,6 +6,7 @@ arithmetic, so a fitted step is a handful of constants.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from riskframe.columns import CATEGORICAL, KEY, NUMERIC_FEATURES
 from riskframe.functions.expressions import valid
-from riskframe.operators.ranking import exact_quantiles
+from riskframe.operators.ranking import quantiles_from_counts, value_counts
+from riskframe.session import work_dir
 
 
 def category_levels(df: DataFrame, column: str = CATEGORICAL) -> DataFrame:
@@ -31,16 +33,35 @@ def level_list(df: DataFrame, column: str = CATEGORICAL) -> list[str]:
 
 
 def fit_medians(df: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> dict[str, float | None]:
-    """Exact median of each feature's valid values, computed in one distributed pass."""
-    long = df.select(
-        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("v")) for f in features]))
-        .alias("x")
-    ).select("x.feature", "x.v")
-    q = exact_quantiles(long, "v", {"median": 0.5}, group_by=["feature"]).collect()
-    found = {r["feature"]: r["median"] for r in q}
+    """Exact median of each feature's valid values.
+
+    An approximate pass finds a narrow range around each median. Values outside it only count as lower or
+    higher ones, so few distinct values are ranked, however large the table. Where a median turns out to lie
+    outside its range, all values are ranked.
+    """
+    values = df.select([F.col(f).cast("double").alias(f) for f in features])
+    ranges = dict(zip(features, values.approxQuantile(list(features), [0.49, 0.51], 0.005), strict=True))
+    found = _ranked_medians({f: _within(f, *ends) if ends else F.col(f) for f, ends in ranges.items()}, values)
+    outside = [f for f, median in found.items() if not math.isfinite(median)]
+    if outside:
+        found |= _ranked_medians({f: F.col(f) for f in outside}, values)
     return {f: found.get(f) for f in features}
 
 
+def _within(column: str, low: float, high: float) -> Column:
+    """The value between ``low`` and ``high``, infinite beyond them; null and NaN stay."""
+    v = F.col(column)
+    return F.when(F.isnan(v), v).when(v < low, F.lit(-math.inf)).when(v > high, F.lit(math.inf)).otherwise(v)
+
+
+def _ranked_medians(columns: dict[str, Column], df: DataFrame) -> dict[str, float]:
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), c.alias("v")) for f, c in columns.items()])))
+    work_dir(df.sparkSession)
+    counts = value_counts(long, "v", ["feature"]).checkpoint()  # read several times
+    q = quantiles_from_counts(counts, {"median": 0.5}, ["feature"]).collect()
+    return {r["feature"]: r["median"] for r in q if r["median"] is not None}
+
+
 def impute(df: DataFrame, fills: dict[str, float | None]) -> DataFrame:
     """Each feature as a double; null or NaN replaced by its fill value."""
     return df.withColumns(

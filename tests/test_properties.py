@@ -13,9 +13,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riskframe.columns import KEY, LABEL, NUMERIC_FEATURES
-from riskframe.operators import evaluate, linear, models
+from riskframe.operators import evaluate, features, linear, models
 from riskframe.operators.portfolio import clean_portfolio, sample_customers, stratified_split
-from riskframe.operators.ranking import exact_quantiles, running_totals
+from riskframe.operators.ranking import exact_quantiles, quantiles_from_counts, running_totals
 from riskframe.plans.inputs import load_clean, load_model, load_portfolio, load_scored
 from riskframe.sources.tables import read_table
 
@@ -223,3 +223,19 @@ def test_running_totals_leads_match_pandas(spark):
         assert len(m) == len(rows)
         assert ((m["k_next"] == m["k_next_ref"]) | (m["k_next"].isna() & m["k_next_ref"].isna())).all()
         assert ((m["w_next"] == m["w_next_ref"]) | (m["w_next"].isna() & m["w_next_ref"].isna())).all()
+
+
+def test_medians_are_exact_though_few_values_are_ranked(spark, monkeypatch):
+    ranked = []
+
+    def recorded(counts, *args):
+        ranked.append(counts.count())
+        return quantiles_from_counts(counts, *args)
+
+    monkeypatch.setattr(features, "quantiles_from_counts", recorded)
+    n = 20_000  # made-up values, all different in a and c
+    df = spark.range(n).select(((F.col("id") * 7919) % n).cast("int").alias("a"), (F.col("id") % 2).alias("b"), F.sqrt("id").alias("c"))
+    assert features.fit_medians(df, ["a", "b", "c"]) == {"a": (n - 1) / 2, "b": 0.5, "c": (math.sqrt(n / 2 - 1) + math.sqrt(n / 2)) / 2}
+    assert ranked[0] < n / 10
+    odd = spark.createDataFrame([(1, None, math.nan), (2, None, 3.0), (5, None, math.inf), (9, None, None)], "a int, b double, c double")
+    assert features.fit_medians(odd, ["a", "b", "c"]) == {"a": 3.5, "b": None, "c": math.inf}
