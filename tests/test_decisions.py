@@ -118,6 +118,21 @@ def test_neighbours_with_many_equal_points(spark, cell, monkeypatch):
     assert neighbours.nearest_neighbours(asked, stored.where("false")).count() == neighbours.nearest_neighbours(asked.where("false"), stored).count() == 0
 
 
+@pytest.mark.parametrize("offset", [0.0, 1e6])
+def test_nearest_points_within_a_distance(offset):
+    rng = np.random.default_rng(3)
+    points, queries = rng.normal(size=(500, 4)) + offset, rng.normal(size=(40, 4)) + offset
+    queries[0] = np.inf
+    within = np.full(40, 0.9)
+    got = [np.concatenate(part) for part in zip(*neighbours.nearest(queries, points, np.arange(500), 5, within, rows=16), strict=True)]
+    expected = [(number, i, d) for number, ids, distance in plain_neighbours(dict(enumerate(queries)), dict(enumerate(points)), 5)
+                for i, d in zip(ids, distance, strict=True) if d <= 0.9]
+    inside = got[2] <= 0.9
+    assert 40 < len(expected) < 200
+    assert list(zip(got[0][inside], got[1][inside], strict=True)) == [(number, i) for number, i, _ in expected]
+    np.testing.assert_allclose(got[2][inside], [d for *_, d in expected], rtol=1e-12)
+
+
 @SCALES
 def test_comparable_customers_are_the_nearest(spark, scale):
     clean = load_clean(spark, data_dir(scale))
