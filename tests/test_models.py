@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskframe.columns import KEY, LABEL, NUMERIC_FEATURES
 from riskframe.operators import boosting, evaluate, forest, models
+from riskframe.operators.explain import permuted_rows
 from riskframe.plans.inputs import load_clean, load_model
 from riskframe.plans.model_jobs import split_portfolio
 from riskframe.sources.bundle import load_bundle, save_bundle
@@ -143,3 +144,15 @@ def test_bootstrap_samples_are_the_same_at_every_level_and_in_every_task():
         assert rows.min() >= 0 and rows.max() < 1000 and copies.min() >= 1
         sizes.append(copies.sum())
     assert len(set(sizes)) > 10 and np.mean(sizes) == pytest.approx(1000, abs=25)
+
+
+def test_trees_score_each_row_once(spark, sf001):
+    clean = load_clean(spark, sf001).checkpoint()
+    scored = models.train_random_forest(clean, trees=3, max_depth=2).score(clean)
+    plan = scored.where(F.col("score").isNotNull()).groupBy(F.round("score", 2)).count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_permuted_rows_are_spread_over_the_cores(spark, sf001):
+    rows = permuted_rows(load_clean(spark, sf001), ["age"], 2, 1)
+    assert rows.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
