@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskframe.columns import KEY, LABEL, NUMERIC_FEATURES
 from riskframe.operators import boosting, evaluate, forest, models
-from riskframe.operators.explain import permuted_rows
+from riskframe.operators.explain import over_all_cores, permuted_rows
 from riskframe.plans.inputs import load_clean, load_model
 from riskframe.plans.model_jobs import split_portfolio
 from riskframe.sources.bundle import load_bundle, save_bundle
@@ -154,5 +154,5 @@ def test_trees_score_each_row_once(spark, sf001):
 
 
 def test_permuted_rows_are_spread_over_the_cores(spark, sf001):
-    rows = permuted_rows(load_clean(spark, sf001), ["age"], 2, 1)
+    rows = over_all_cores(permuted_rows(load_clean(spark, sf001), ["age"], 2, 1), 1000)
     assert rows.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
